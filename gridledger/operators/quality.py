@@ -87,3 +87,30 @@ def raise_on_failures(checks: DataFrame, passed: str = "passed", label: str = "c
     failed = checks.where(~F.col(passed)).select(label).limit(20).collect()
     if failed:
         raise CheckFailed("checks failed: " + ", ".join(str(r[0]) for r in failed))
+
+
+def transition_matrix(old: DataFrame, new: DataFrame, key: Sequence[str], status: str,
+                      measure: str) -> DataFrame:
+    """Entity counts and measure totals per (old status, new status) pair; a
+    side without the entity has a null status and counts 0."""
+    o = old.select(*key, F.col(status).alias("old_status"), F.col(measure).alias("_old_m"),
+                   F.lit(True).alias("_in_old"))
+    n = new.select(*key, F.col(status).alias("new_status"), F.col(measure).alias("_new_m"),
+                   F.lit(True).alias("_in_new"))
+    j = o.join(n, list(key), "full")
+    return j.groupBy("old_status", "new_status").agg(
+        F.count(F.lit(1)).alias("n_generators"),
+        F.sum(F.coalesce(F.col("_old_m"), F.lit(0.0))).alias("old_capacity_mw"),
+        F.sum(F.coalesce(F.col("_new_m"), F.lit(0.0))).alias("new_capacity_mw"))
+
+
+def relative_change(old: DataFrame, new: DataFrame, keys: Sequence[str], measure: str,
+                    tolerance: float) -> DataFrame:
+    """Grouped totals of two releases, full-joined, with |new-old|/old."""
+    a = old.groupBy(*keys).agg(F.sum(measure).alias("old_mw"))
+    b = new.groupBy(*keys).agg(F.sum(measure).alias("new_mw"))
+    j = a.join(b, list(keys), "full").select(
+        *keys, F.coalesce("old_mw", F.lit(0.0)).alias("old_mw"), F.coalesce("new_mw", F.lit(0.0)).alias("new_mw"))
+    rel = F.when(F.col("old_mw") != 0, F.abs(F.col("new_mw") - F.col("old_mw")) / F.col("old_mw"))
+    return j.select(*keys, "old_mw", "new_mw", rel.alias("rel_change")).withColumn(
+        "passed", F.col("rel_change").isNull() | (F.col("rel_change") <= tolerance))

@@ -108,3 +108,12 @@ def share_of_total(df: DataFrame, keys: Sequence[str], measure: str, out: str =
     return (sums.crossJoin(F.broadcast(total))
             .withColumn(out, F.bround(F.try_divide(F.col(measure) * 100.0, F.col("_total")), decimals))
             .drop("_total"))
+
+
+def allocate_by_share(assets: DataFrame, owners: DataFrame, key: str, owner: str, share: str,
+                      measures: Sequence[str]) -> DataFrame:
+    """One row per asset and owner with measures scaled by the owner's share;
+    an asset without owner rows is held wholly (owner null, share 1)."""
+    j = assets.join(owners.select(key, owner, share), key, "left")
+    s = F.coalesce(F.col(share), F.lit(1.0))
+    return j.withColumns({share: s, **{m: F.col(m) * s for m in measures}})
