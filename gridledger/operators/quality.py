@@ -114,3 +114,36 @@ def relative_change(old: DataFrame, new: DataFrame, keys: Sequence[str], measure
     rel = F.when(F.col("old_mw") != 0, F.abs(F.col("new_mw") - F.col("old_mw")) / F.col("old_mw"))
     return j.select(*keys, "old_mw", "new_mw", rel.alias("rel_change")).withColumn(
         "passed", F.col("rel_change").isNull() | (F.col("rel_change") <= tolerance))
+
+
+def category_drift(old: DataFrame, new: DataFrame, col: str, out: str) -> DataFrame:
+    """Per category (null included): old and new counts and (new-old)/new."""
+    tagged = (old.select(F.col(col).alias(out), F.lit(1).alias("_o"), F.lit(0).alias("_n"))
+              .unionByName(new.select(F.col(col).alias(out), F.lit(0).alias("_o"), F.lit(1).alias("_n"))))
+    g = tagged.groupBy(out).agg(F.sum("_o").cast("long").alias("old_n"), F.sum("_n").cast("long").alias("new_n"))
+    return g.withColumn("rel_change", F.when(F.col("new_n") != 0,
+                                             (F.col("new_n") - F.col("old_n")) / F.col("new_n")))
+
+
+def diff_tables(old: DataFrame, new: DataFrame, key: Sequence[str], compare: Sequence[str]) -> DataFrame:
+    """Keys only in one side (side ``old`` or ``new``) and, for keys in both,
+    one row per column whose values differ null-safely (side ``both``)."""
+    o = old.select(*key, F.struct(*[F.col(c) for c in compare]).alias("_old"))
+    n = new.select(*key, F.struct(*[F.col(c) for c in compare]).alias("_new"))
+    cond = [o[k].eqNullSafe(n[k]) for k in key]
+    j = o.join(n, cond, "full").select(
+        *[F.coalesce(o[k], n[k]).alias(k) for k in key], o["_old"], n["_new"])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.col(f"_old.{c}").cast("string").alias("old_value"),
+                               F.col(f"_new.{c}").cast("string").alias("new_value"),
+                               (~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))).alias("differs"))
+                      for c in compare])
+    both = (j.where(F.col("_old").isNotNull() & F.col("_new").isNotNull())
+            .select(*key, F.lit("both").alias("side"), F.inline(F.filter(cells, lambda x: x["differs"])))
+            .drop("differs"))
+    none = F.lit(None).cast("string")
+    only_old = j.where(F.col("_new").isNull()).select(*key, F.lit("old").alias("side"), none.alias("column_name"),
+                                                      none.alias("old_value"), none.alias("new_value"))
+    only_new = j.where(F.col("_old").isNull()).select(*key, F.lit("new").alias("side"), none.alias("column_name"),
+                                                      none.alias("old_value"), none.alias("new_value"))
+    return only_old.unionByName(only_new).unionByName(both)
