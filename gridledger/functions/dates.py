@@ -28,6 +28,7 @@ _DMONY = r"^(\d{1,2})([A-Za-z]{3})(\d{4})$"
 _MON_YY = r"^([A-Za-z]{3})-(\d{2})$"
 _M_YY = r"^(\d{1,2})/(\d{2})$"
 _DIGITS = r"^\d+$"
+_YEAR = r"^\d{4}$"
 
 
 def _month_map() -> Column:
@@ -55,14 +56,57 @@ def day_offset(digits: Column, epoch: str) -> Column:
     return F.date_add(F.lit(epoch).cast("date"), n).cast("timestamp_ntz")
 
 
-def parse_date_text(col: Column) -> Column:
+def _sql_regex(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_date_sql(name: str) -> str:
+    """The same parser as ``parse_date_text`` as one SQL expression over the
+    column ``name`` (built in the JVM with one call instead of hundreds)."""
+    s = "regexp_replace(`" + name + "`, " + _sql_regex(r"^\s+|\s+$") + ", '')"
+
+    def grp(pattern, i):
+        return f"regexp_extract({s}, {_sql_regex(pattern)}, {i})"
+
+    def i(x):
+        return f"try_cast({x} AS INT)"
+
+    def ts(y, m, d):
+        return f"try_make_timestamp_ntz({y}, {m}, {d}, 0, 0, 0)"
+
+    months = "map(" + ", ".join(f"'{k}', {v}" for k, v in MONTHS.items()) + ")"
+
+    def yy(x):
+        return f"(CASE WHEN {i(x)} >= 69 THEN {i(x)} + 1900 ELSE {i(x)} + 2000 END)"
+
+    def mon(x):
+        return f"try_element_at({months}, lower({x}))"
+
+    lo, hi = BARE_YEAR_RANGE
+    return (
+        "CASE "
+        f"WHEN {s} RLIKE {_sql_regex(_ISO)} THEN {ts(i(grp(_ISO, 1)), i(grp(_ISO, 2)), i(grp(_ISO, 3)))} "
+        f"WHEN {s} RLIKE {_sql_regex(_MDY)} THEN {ts(i(grp(_MDY, 3)), i(grp(_MDY, 1)), i(grp(_MDY, 2)))} "
+        f"WHEN {s} RLIKE {_sql_regex(_DMONY)} THEN {ts(i(grp(_DMONY, 3)), mon(grp(_DMONY, 2)), i(grp(_DMONY, 1)))} "
+        f"WHEN {s} RLIKE {_sql_regex(_MON_YY)} THEN {ts(yy(grp(_MON_YY, 2)), mon(grp(_MON_YY, 1)), '1')} "
+        f"WHEN {s} RLIKE {_sql_regex(_M_YY)} THEN {ts(yy(grp(_M_YY, 2)), i(grp(_M_YY, 1)), '1')} "
+        f"WHEN {s} RLIKE {_sql_regex(_YEAR)} AND {i(s)} BETWEEN {lo} AND {hi} THEN {ts(i(s), '7', '1')} "
+        f"WHEN {s} RLIKE {_sql_regex(_DIGITS)} THEN CAST(date_add(DATE'{SPREADSHEET_EPOCH}', "
+        f"CASE WHEN length({s}) <= {MAX_OFFSET_DIGITS} THEN {i(s)} END) AS TIMESTAMP_NTZ) "
+        "END")
+
+
+def parse_date_text(col: Column | str) -> Column:
     """Parse the mixed text date forms of queue feeds, month first.
 
     Accepted: ``yyyy-MM-dd`` (optionally `` 00:00:00``), ``M/d/yyyy``,
     ``ddMMMyyyy``, ``MMM-yy`` and ``M/yy`` (first of the month), a bare year
     1990-2039 (1 July), and other digit runs as spreadsheet day numbers.
-    Everything else, impossible calendar dates included, is null.
+    Everything else, impossible calendar dates included, is null. A column
+    name is parsed through the equivalent SQL expression.
     """
+    if isinstance(col, str):
+        return F.expr(parse_date_sql(col))
     s = trim_all(col)
     months = _month_map()
 

@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 from gridledger.functions.text import trim_all
 
 
+def _sql_literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(v)
+
+
 def literal_map(mapping: Mapping) -> Column:
-    return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    """A literal map column, built in the JVM from one SQL expression."""
+    return F.expr("map(" + ", ".join(f"{_sql_literal(k)}, {_sql_literal(v)}" for k, v in mapping.items()) + ")")
 
 
 def lookup(col: Column, mapping: Mapping) -> Column:

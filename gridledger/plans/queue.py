@@ -24,6 +24,7 @@ from gridledger.functions.dates import (DAY_ZERO_EPOCHS, day_offset, null_placeh
 from gridledger.functions.emissions import proposed_co2e_tonnes
 from gridledger.functions.text import poi_token_key, trim_all
 from gridledger.operators import places, relational, reshape
+from gridledger.session import materialize
 from gridledger.sources.tables import read_table
 
 DATE_COLUMNS = ["queue_date", "proposed_completion_date", "actual_completion_date", "withdrawn_date"]
@@ -45,7 +46,7 @@ def parse_date_strings(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct trimmed ``queue_date`` text with its parsed timestamp."""
     raw = _raw(spark, root)
     texts = raw.select(trim_all(F.col("queue_date")).alias("raw")).where(F.col("raw").isNotNull()).distinct()
-    return texts.select("raw", parse_date_text(F.col("raw")).alias("parsed"))
+    return texts.select("raw", parse_date_text("raw").alias("parsed"))
 
 
 def build_date_offsets(texts: DataFrame, col: str = "raw", target_year: int = 2020) -> DataFrame:
@@ -153,8 +154,8 @@ def build_dedupe(raw: DataFrame, resolved: DataFrame) -> DataFrame:
         F.coalesce(F.col("utility"), F.col("power_market")).alias("utility_key"),
         F.col("queue_status").alias("status_key"),
         vocab.status_rank(F.col("interconnection_status_fyi")).alias("status_rank"),
-        parse_date_text(F.col("proposed_completion_date")).alias("_proposed"),
-        parse_date_text(F.col("queue_date")).alias("_queued")))
+        parse_date_text("proposed_completion_date").alias("_proposed"),
+        parse_date_text("queue_date").alias("_queued")))
     key = ["poi_key", "capacity_mw", "county_key", "state_key", "utility_key",
            "canonical_generation_types", "status_key"]
     best = relational.keep_best_per_key(keyed, key, ["_proposed", "status_rank", "_queued"], ["project_id"])
@@ -183,7 +184,7 @@ def build_projects(raw: DataFrame, survivors: DataFrame) -> DataFrame:
         "utility", "point_of_interconnection",
         vocab.clean_queue_status(F.col("queue_status")).alias("queue_status"),
         "interconnection_status_fyi",
-        *[null_placeholder_years(parse_date_text(F.col(c))).alias(c) for c in DATE_COLUMNS],
+        *[null_placeholder_years(parse_date_text(c)).alias(c) for c in DATE_COLUMNS],
         "capacity_mw", "canonical_generation_types",
         F.col("capacity_by_generation_type_breakdown"))
     return build_readiness(cleaned)
@@ -239,8 +240,16 @@ class QueueWarehouse:
     def __init__(self, raw: DataFrame, gazetteer: DataFrame, exclusions: DataFrame | None = None):
         self.raw = raw
         self.gazetteer = gazetteer
-        self.resolved = located_rows(raw, gazetteer)
-        self.survivors = build_dedupe(raw, self.resolved)
+        # Place resolution runs once per distinct raw (state, county) pair and
+        # the surviving project ids are small; both are checkpointed so the
+        # three warehouse tables reuse them instead of re-planning them.
+        pairs = materialize(places.resolve_pairs(raw, gazetteer)).select(
+            F.col("raw_state_name").alias("_rs"), F.col("raw_county_name").alias("_rc"),
+            *[F.col(c).alias(f"_r_{c}") for c in places.RESOLVED_COLUMNS])
+        cond = [F.col("raw_state_name").eqNullSafe(F.col("_rs")), F.col("raw_county_name").eqNullSafe(F.col("_rc"))]
+        self.resolved = raw.join(pairs, cond, "left").select(
+            *raw.columns, *[F.col(f"_r_{c}").alias(c) for c in places.RESOLVED_COLUMNS])
+        self.survivors = materialize(build_dedupe(raw, self.resolved))
         self.projects_full = build_projects(raw, self.survivors)
         self.projects = self.projects_full.select(*PROJECT_COLUMNS)
         self.locations = build_locations(self.resolved, self.survivors).select(

@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -59,3 +60,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, falling back to a folder under the
+    session's warehouse directory when ``spark.checkpoint.dir`` is unset."""
+    fallback = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "").rstrip("/") + "/_checkpoints"
+    return checkpoint_dir(spark, fallback)
+
+
+def materialize(df):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    continue from the written copy: one job computes it, a lost executor
+    does not recompute the upstream plan, and downstream plans stay small."""
+    import uuid
+    path = ensure_checkpoint_dir(df.sparkSession).rstrip("/") + "/tables/" + uuid.uuid4().hex
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

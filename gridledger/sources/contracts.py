@@ -40,7 +40,7 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
         if name not in df.columns:
             out.append(F.lit(None).cast(dtype).alias(name))
         elif name in contract.date_columns:
-            out.append(null_placeholder_years(parse_date_text(F.col(name))).alias(name))
+            out.append(null_placeholder_years(parse_date_text(name)).alias(name))
         elif dtype == "timestamp_ntz":
             out.append(floor_to_millis(F.col(name).cast("timestamp_ntz")).alias(name))
         else:
