@@ -55,3 +55,17 @@ def polygon_join(spark: SparkSession, root: str, shrink: float | None = None) ->
     """
     shapes = read_table(spark, root, "county_shapes").select("county_id_fips", "ring_lon", "ring_lat")
     return geometry.polygon_relations(shapes, "county_id_fips", shrink)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the county
+# dimension job returns; the tests compare the job with it.
+
+CENSUS_DIMENSIONS_SQL = """
+SELECT county_id_fips, state_id_fips, county_name, county_name_long, functional_status,
+       land_area_m2 / 1e6 AS land_area_km2, water_area_m2 / 1e6 AS water_area_km2,
+       centroid_latitude, centroid_longitude, raw_tribal_land_frac,
+       CASE WHEN raw_tribal_land_frac IS NULL THEN NULL WHEN raw_tribal_land_frac > 1 THEN 1.0
+            ELSE raw_tribal_land_frac END AS tribal_land_frac
+FROM county_shapes
+"""

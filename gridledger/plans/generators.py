@@ -473,3 +473,110 @@ def allocate_by_ownership(spark: SparkSession, root: str) -> DataFrame:
     owners = snapshots.plant_owner_shares(spark, root)
     return allocate_by_share(assets, owners, "plant_id_eia", "owner", "ownership_share",
                              ["total_capacity_mw", "co2e_tonnes"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what some of
+# the jobs above return; the tests compare the jobs with it.
+
+CHECK_KEYS_SQL = """
+SELECT plant_id_eia, generator_id, report_date, count(*) AS n
+FROM generator_changelog GROUP BY ALL HAVING count(*) > 1
+"""
+
+CHECK_REFERENCES_SQL = """
+SELECT plant_id_eia, count(*) AS n_rows FROM fuel_monthly f
+WHERE plant_id_eia IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM generator_changelog g WHERE g.plant_id_eia = f.plant_id_eia)
+GROUP BY plant_id_eia
+"""
+
+CHECK_DEPENDENCY_SQL = """
+WITH c AS (
+  SELECT plant_id_eia, generator_id, count(DISTINCT prime_mover_code) AS prime_mover_code,
+         count(DISTINCT energy_source_code_1) AS energy_source_code_1, count(DISTINCT state) AS state
+  FROM generator_changelog GROUP BY plant_id_eia, generator_id),
+u AS (UNPIVOT c ON prime_mover_code, energy_source_code_1, state INTO NAME attribute VALUE n_values)
+SELECT plant_id_eia, generator_id, attribute, CAST(n_values AS BIGINT) AS n_values FROM u WHERE n_values > 1
+"""
+
+MERGE_COMBINED_CYCLE_SQL = """
+SELECT plant_id_eia, report_date, fuel_type_code_pudl, energy_source_code,
+       CASE WHEN prime_mover_code IN ('CA', 'CT') THEN 'CC' ELSE prime_mover_code END AS prime_mover_code,
+       sum(net_generation_mwh) AS net_generation_mwh, sum(fuel_consumed_mmbtu) AS fuel_consumed_mmbtu
+FROM fuel_monthly GROUP BY ALL
+"""
+
+GENERATORS_AS_OF_SQL = """
+SELECT plant_id_eia, generator_id, report_date, operational_status_code, capacity_mw
+FROM (SELECT DISTINCT ON (plant_id_eia, generator_id, report_date) * FROM generator_changelog)
+WHERE report_date < TIMESTAMP '2023-01-01'
+QUALIFY row_number() OVER (PARTITION BY plant_id_eia, generator_id ORDER BY report_date DESC) = 1
+"""
+
+ROLLING_GENERATION_MEAN_SQL = """
+WITH m AS (SELECT plant_id_eia, report_date, sum(net_generation_mwh) AS net_generation_mwh
+           FROM fuel_monthly GROUP BY ALL)
+SELECT plant_id_eia, report_date, net_generation_mwh,
+       CASE WHEN count(*) OVER w = 10 THEN avg(net_generation_mwh) OVER w END AS rolling_mean
+FROM m
+WINDOW w AS (PARTITION BY plant_id_eia ORDER BY report_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+HEAT_RATE_REGRESSION_SQL = """
+WITH r AS (
+  SELECT plant_id_eia, report_date, fuel_type_code_pudl, sum(net_generation_mwh) AS x, sum(fuel_consumed_mmbtu) AS y
+  FROM fuel_monthly
+  WHERE fuel_type_code_pudl IN ('gas', 'coal', 'oil') AND net_generation_mwh IS NOT NULL
+    AND fuel_consumed_mmbtu IS NOT NULL
+  GROUP BY ALL)
+SELECT fuel_type_code_pudl, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2,
+       count(*) AS n
+FROM r GROUP BY fuel_type_code_pudl
+"""
+
+EXISTING_PLANT_EMISSIONS_SQL = """
+WITH m AS (
+  SELECT plant_id_eia, report_date, fuel_type_code_pudl,
+         CASE WHEN prime_mover_code IN ('CA', 'CT') THEN 'CC' ELSE prime_mover_code END AS pm,
+         sum(net_generation_mwh) AS mwh, sum(fuel_consumed_mmbtu) AS mmbtu
+  FROM fuel_monthly GROUP BY plant_id_eia, report_date, fuel_type_code_pudl, energy_source_code, pm),
+y AS (SELECT year(max(report_date)) AS yr FROM m),
+f AS (
+  SELECT m.*, CASE fuel_type_code_pudl WHEN 'gas' THEN 0.05306 WHEN 'coal' THEN 0.09552 WHEN 'oil' THEN 0.07396
+              ELSE 0.0 END AS factor,
+         CASE WHEN fuel_type_code_pudl = 'gas' AND pm = 'CC' THEN 7.604 WHEN fuel_type_code_pudl = 'gas' THEN 11.069
+              WHEN fuel_type_code_pudl = 'coal' THEN 9.997 WHEN fuel_type_code_pudl = 'oil' THEN 10.334 END AS hr
+  FROM m, y WHERE year(report_date) = y.yr),
+t AS (
+  SELECT plant_id_eia, coalesce(mmbtu, 0) * factor AS ft, mwh * hr * factor AS gt FROM f)
+SELECT plant_id_eia, CAST((SELECT yr FROM y) AS INTEGER) AS report_year,
+       coalesce(sum(CASE WHEN ft > 0 THEN ft ELSE greatest(ft, coalesce(gt, ft)) END), 0.0) AS co2e_tonnes
+FROM t GROUP BY plant_id_eia
+"""
+
+REMAP_GEOGRAPHY_SQL = """
+WITH cw(old_code, new_code) AS (VALUES ('51515', '51019'), ('02261', '02063'), ('02261', '02066'))
+SELECT plant_id_eia, generator_id, report_date, county_id_fips AS county_id_fips_raw,
+       coalesce(cw.new_code, g.county_id_fips) AS county_id_fips
+FROM generator_changelog g LEFT JOIN cw ON g.county_id_fips = cw.old_code
+"""
+
+GENERATOR_TRANSITION_DATES_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (plant_id_eia, generator_id, report_date) * FROM generator_changelog),
+s AS (
+  SELECT *, CASE operational_status_code WHEN 'P' THEN 1 WHEN 'L' THEN 2 WHEN 'T' THEN 3 WHEN 'U' THEN 4
+            WHEN 'V' THEN 5 WHEN 'TS' THEN 6 WHEN 'OA' THEN 7 WHEN 'OP' THEN 7 WHEN 'OS' THEN 7 WHEN 'SB' THEN 7
+            WHEN 'RE' THEN 8 WHEN 'IP' THEN 98 WHEN 'OT' THEN 99 END AS code
+  FROM d)
+SELECT plant_id_eia, generator_id, arg_max(plant_name_eia, report_date) AS plant_name_eia,
+  min(report_date) FILTER (WHERE code = 1) AS date_entered_1, min(report_date) FILTER (WHERE code = 2) AS date_entered_2,
+  min(report_date) FILTER (WHERE code = 3) AS date_entered_3, min(report_date) FILTER (WHERE code = 4) AS date_entered_4,
+  min(report_date) FILTER (WHERE code = 5) AS date_entered_5, min(report_date) FILTER (WHERE code = 6) AS date_entered_6,
+  min(report_date) FILTER (WHERE code = 7) AS date_entered_7, min(report_date) FILTER (WHERE code = 8) AS date_entered_8,
+  min(report_date) FILTER (WHERE code = 98) AS date_entered_98,
+  min(report_date) FILTER (WHERE code = 99) AS date_entered_99,
+  max(report_date) AS latest_report_date, (SELECT max(report_date) FROM d) AS table_latest_report_date
+FROM s GROUP BY plant_id_eia, generator_id
+"""

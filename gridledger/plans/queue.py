@@ -647,3 +647,81 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     """Null rate, distinct count and all-nines rate of every queue feed column."""
     from gridledger.operators.quality import profile
     return profile(_raw(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what some of
+# the jobs above return; the tests compare the jobs with it.
+
+POI_KEYS_SQL = r"""
+WITH d AS (SELECT DISTINCT point_of_interconnection AS p FROM queue_raw WHERE point_of_interconnection IS NOT NULL),
+c AS (
+  SELECT p, replace(replace(replace(replace(replace(lower(p), '-', ' '), 'substation', ''), 'kv', ''), 'tbd', ''),
+                    ' at ', '') AS s
+  FROM d)
+SELECT p AS point_of_interconnection,
+       nullif(array_to_string(list_sort(list_filter(string_split_regex(s, '\s+'), lambda w: w <> '')), ' '), '')
+         AS poi_key
+FROM c
+"""
+
+QUEUE_READINESS_SQL = r"""
+WITH r AS (
+  SELECT project_id,
+         arg_min(queue_status, (ingested_at, raw_state_name, raw_county_name)) AS qs,
+         arg_min(interconnection_status_fyi, (ingested_at, raw_state_name, raw_county_name)) AS ic
+  FROM queue_raw GROUP BY project_id),
+s AS (
+  SELECT project_id, coalesce(lower(regexp_replace(qs, '^\s+|\s+$', '', 'g')), 'withdrawn') AS queue_status,
+         lower(regexp_replace(ic, '^\s+|\s+$', '', 'g')) AS ic
+  FROM r)
+SELECT project_id, queue_status,
+       CASE WHEN queue_status = 'active'
+            THEN coalesce(ic IN ('facility study', 'system impact study', 'phase 4 study', 'ia pending'), false)
+       END AS is_actionable,
+       CASE WHEN queue_status = 'active'
+            THEN coalesce(ic IN ('construction', 'ia executed', 'operational'), false)
+       END AS is_nearly_certain
+FROM s
+"""
+
+MAP_VOCABULARY_SQL = r"""
+SELECT canonical_generation_types,
+  CASE
+    WHEN canonical_generation_types IS NULL THEN 'Unknown'
+    WHEN canonical_generation_types = 'Battery + Solar' THEN 'Solar'
+    WHEN canonical_generation_types = 'Solar + Wind' THEN 'Onshore Wind'
+    WHEN canonical_generation_types IN ('Solar', 'Onshore Wind', 'Offshore Wind', 'Battery Storage',
+         'Natural Gas', 'Hydro', 'Nuclear', 'Geothermal', 'Coal', 'Oil', 'Unknown')
+      THEN canonical_generation_types
+  END AS resource_clean
+FROM (SELECT DISTINCT canonical_generation_types FROM queue_raw)
+"""
+
+PARSE_DATE_OFFSETS_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT regexp_replace(queue_date, '^\s+|\s+$', '', 'g') AS raw FROM queue_raw
+  WHERE regexp_matches(regexp_replace(queue_date, '^\s+|\s+$', '', 'g'), '^\d+$')),
+n AS (SELECT raw, CASE WHEN length(raw) <= 8 THEN CAST(raw AS INTEGER) END AS k FROM d),
+v AS (SELECT raw, DATE '1970-01-01' + k AS a, DATE '1899-12-30' + k AS b FROM n),
+choice AS (SELECT abs(avg(year(b)) - 2020) <= abs(avg(year(a)) - 2020) AS use_sheet FROM v)
+SELECT raw, CAST(CASE WHEN use_sheet THEN b ELSE a END AS TIMESTAMP) AS parsed FROM v, choice
+"""
+
+PROFILE_COLUMNS_SQL = r"""
+WITH t AS (
+  SELECT project_id, power_market, utility, point_of_interconnection, queue_status, interconnection_status_fyi,
+         queue_date, proposed_completion_date, actual_completion_date, withdrawn_date, canonical_generation_types,
+         capacity_by_generation_type_breakdown, CAST(capacity_mw AS VARCHAR) AS capacity_mw, raw_state_name,
+         raw_county_name, developer, CAST(ingested_at AS VARCHAR) AS ingested_at
+  FROM queue_raw),
+u AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+  project_id, power_market, utility, point_of_interconnection, queue_status, interconnection_status_fyi,
+  queue_date, proposed_completion_date, actual_completion_date, withdrawn_date, canonical_generation_types,
+  capacity_by_generation_type_breakdown, capacity_mw, raw_state_name, raw_county_name, developer, ingested_at)))
+SELECT column_name,
+       count_if(value IS NULL) / count(*) AS null_rate,
+       CAST(count(DISTINCT value) AS BIGINT) AS n_distinct,
+       count_if(regexp_matches(value, '^9{2,}$')) / count(*) AS nines_rate
+FROM u GROUP BY column_name
+"""

@@ -112,3 +112,45 @@ def siting_rules_load(spark: SparkSession, root: str) -> DataFrame:
         R.norm(F.col("raw_units")).alias("units"),
         "raw_value", "value", meters.alias("meters"), "year_enacted",
         trim_all(F.col("raw_comment")).alias("comment"), "is_ban", "is_de_facto_ban")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what some of
+# the jobs above return; the tests compare the jobs with it.
+
+NULL_SENTINELS_SQL = r"""
+WITH d AS (SELECT DISTINCT raw_value FROM siting_rules),
+t AS (SELECT raw_value, regexp_replace(raw_value, '^\s+|\s+$', '', 'g') AS v FROM d)
+SELECT raw_value,
+       CASE WHEN lower(v) NOT IN ('', 'tbd', 'n/a', '-', 'varies') THEN v END AS clean_value,
+       TRY_CAST(replace(CASE WHEN lower(v) NOT IN ('', 'tbd', 'n/a', '-', 'varies') THEN v END, ',', '') AS DOUBLE)
+         AS numeric
+FROM t
+"""
+
+WORST_CASE_VALUE_SQL = r"""
+WITH d AS (SELECT DISTINCT raw_units, raw_value FROM siting_rules),
+p AS (
+  SELECT raw_units, raw_value,
+         list_filter(list_transform(string_split_regex(replace(raw_value, ',', ''), '[/-]'),
+                                    lambda x: TRY_CAST(regexp_replace(x, '^\s+|\s+$', '', 'g') AS DOUBLE)),
+                     lambda x: x IS NOT NULL) AS nums
+  FROM d)
+SELECT raw_units, raw_value,
+       CASE WHEN len(nums) > 0 THEN
+         CASE WHEN lower(regexp_replace(raw_units, '^\s+|\s+$', '', 'g')) = 'dba' THEN list_min(nums)
+              ELSE list_max(nums) END
+       END AS value
+FROM p
+"""
+
+LINEAR_SETBACK_SQL = r"""
+WITH d AS (SELECT DISTINCT raw_units, raw_value FROM siting_rules
+           WHERE regexp_matches(raw_value, '^\s*([-+]?(?:\d+\.?\d*|\.\d+))\s*\+\s*([-+]?(?:\d+\.?\d*|\.\d+))\s*$'))
+SELECT raw_units, raw_value,
+  CAST(regexp_extract(raw_value, '^\s*([-+]?(?:\d+\.?\d*|\.\d+))\s*\+', 1) AS DOUBLE) * 151.0
+  + CAST(regexp_extract(raw_value, '\+\s*([-+]?(?:\d+\.?\d*|\.\d+))\s*$', 1) AS DOUBLE)
+    * CASE WHEN contains(lower(regexp_replace(raw_units, '^\s+|\s+$', '', 'g')), 'meters') THEN 1.0 ELSE 0.3048 END
+  AS meters
+FROM d
+"""

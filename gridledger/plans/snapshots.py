@@ -281,3 +281,81 @@ def normalize_column_names(spark: SparkSession, root: str, prefix: str = "", max
     """Snake-case names of the snapshot table's columns, in order."""
     from gridledger.operators.names import normalized_names_frame
     return normalized_names_frame(_snapshots(spark, root), prefix, max_len)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what some of
+# the jobs above return; the tests compare the jobs with it.
+
+SCAN_DATED_SNAPSHOTS_SQL = r"""
+SELECT source_file,
+       CAST(strptime(regexp_extract(source_file, '(\d{4}_\d{2}_\d{2})', 1), '%Y_%m_%d') AS TIMESTAMP) AS report_date,
+       ProjectName, Status, MW_Total_Capacity
+FROM project_snapshots
+"""
+
+FIRST_OF_MULTIVALUE_SQL = r"""
+SELECT States, Counties, EIAPlantCode,
+       nullif(regexp_replace(split_part(regexp_replace(States, ';', ',', 'g'), ',', 1), '^\s+|\s+$', '', 'g'), '')
+         AS first_state,
+       nullif(regexp_replace(split_part(regexp_replace(Counties, ';', ',', 'g'), ',', 1), '^\s+|\s+$', '', 'g'), '')
+         AS first_county,
+       nullif(regexp_replace(split_part(regexp_replace(EIAPlantCode, ';', ',', 'g'), ',', 1), '^\s+|\s+$', '', 'g'), '')
+         AS first_plant_code
+FROM (SELECT DISTINCT States, Counties, EIAPlantCode FROM project_snapshots)
+"""
+
+STABLE_PROJECT_ID_SQL = r"""
+WITH d AS (SELECT DISTINCT ProjectName, PhaseName, PhaseType, MW_Total_Capacity, States, Counties
+           FROM project_snapshots),
+t AS (
+  SELECT *, concat_ws(' ',
+      lower(regexp_replace(coalesce(ProjectName, ''), '^\s+|\s+$', '', 'g')),
+      lower(regexp_replace(coalesce(PhaseName, ''), '^\s+|\s+$', '', 'g')),
+      lower(regexp_replace(coalesce(PhaseType, ''), '^\s+|\s+$', '', 'g')),
+      coalesce(printf('%.3f', MW_Total_Capacity), ''),
+      lower(regexp_replace(coalesce(States, ''), '^\s+|\s+$', '', 'g')),
+      lower(regexp_replace(coalesce(Counties, ''), '^\s+|\s+$', '', 'g'))) AS txt
+  FROM d),
+h AS (SELECT *, md5(txt) AS m FROM t),
+u AS (
+  SELECT *, CAST(('0x' || substr(m, 15, 2) || substr(m, 13, 2) || substr(m, 11, 2) || substr(m, 9, 2)
+                  || substr(m, 7, 2) || substr(m, 5, 2) || substr(m, 3, 2) || substr(m, 1, 2)) AS UBIGINT) AS u
+  FROM h)
+SELECT ProjectName, PhaseName, PhaseType, MW_Total_Capacity, States, Counties,
+       CAST(CASE WHEN u >= CAST(9223372036854775808 AS UBIGINT)
+                 THEN CAST(u AS HUGEINT) - CAST(18446744073709551616 AS HUGEINT) ELSE CAST(u AS HUGEINT) END
+            AS BIGINT) AS proj_id
+FROM u
+"""
+
+CATEGORY_DRIFT_SQL = r"""
+WITH d AS (
+  SELECT *, strptime(regexp_extract(source_file, '(\d{4}_\d{2}_\d{2})', 1), '%Y_%m_%d') AS rd FROM project_snapshots),
+top2 AS (SELECT DISTINCT rd FROM d ORDER BY rd DESC LIMIT 2),
+b AS (SELECT min(rd) AS old_d, max(rd) AS new_d FROM top2),
+c AS (
+  SELECT Status AS status, count(*) FILTER (WHERE rd = old_d) AS old_n, count(*) FILTER (WHERE rd = new_d) AS new_n
+  FROM d, b WHERE rd IN (old_d, new_d) GROUP BY Status)
+SELECT status, CAST(old_n AS BIGINT) AS old_n, CAST(new_n AS BIGINT) AS new_n,
+       CASE WHEN new_n <> 0 THEN (new_n - old_n) / new_n END AS rel_change
+FROM c
+"""
+
+RECONCILE_TOTALS_SQL = r"""
+WITH d AS (
+  SELECT *, strptime(regexp_extract(source_file, '(\d{4}_\d{2}_\d{2})', 1), '%Y_%m_%d') AS rd,
+         nullif(regexp_replace(split_part(regexp_replace(States, ';', ',', 'g'), ',', 1), '^\s+|\s+$', '', 'g'), '')
+           AS state
+  FROM project_snapshots),
+top2 AS (SELECT DISTINCT rd FROM d ORDER BY rd DESC LIMIT 2),
+b AS (SELECT min(rd) AS old_d, max(rd) AS new_d FROM top2),
+o AS (SELECT state, sum(MW_Total_Capacity) AS mw FROM d, b WHERE rd = old_d GROUP BY state),
+n AS (SELECT state, sum(MW_Total_Capacity) AS mw FROM d, b WHERE rd = new_d GROUP BY state),
+j AS (SELECT coalesce(o.state, n.state) AS state, coalesce(o.mw, 0.0) AS old_mw, coalesce(n.mw, 0.0) AS new_mw
+      FROM o FULL JOIN n ON o.state IS NOT DISTINCT FROM n.state)
+SELECT state, old_mw, new_mw, CASE WHEN old_mw <> 0 THEN abs(new_mw - old_mw) / old_mw END AS rel_change,
+       (CASE WHEN old_mw <> 0 THEN abs(new_mw - old_mw) / old_mw END) IS NULL
+         OR abs(new_mw - old_mw) / old_mw <= 0.1 AS passed
+FROM j
+"""
