@@ -24,6 +24,18 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None,
     return F.broadcast(df) if n <= max_rows else df
 
 
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Add the columns of a one-row global aggregate to every row of ``df``.
+
+    ``scalars`` must be an aggregate without grouping keys (one row by
+    construction). It becomes a scalar subquery: Spark runs it once as its
+    own job and inlines the value into the projection, so no join, broadcast
+    or cross product is planned and ``df`` keeps its partitioning.
+    """
+    packed = scalars.select(F.struct(*scalars.columns).alias("_scalars")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in scalars.columns])
+
+
 def _order(cols: Sequence[Column | str], descending: bool) -> list[Column]:
     out = []
     for c in cols:
@@ -105,7 +117,7 @@ def share_of_total(df: DataFrame, keys: Sequence[str], measure: str, out: str =
     """Group sums and their percentage of the grand total (half-even rounding)."""
     sums = df.groupBy(*keys).agg(F.sum(measure).alias(measure))
     total = sums.agg(F.sum(measure).alias("_total"))
-    return (sums.crossJoin(F.broadcast(total))
+    return (with_scalars(sums, total)
             .withColumn(out, F.bround(F.try_divide(F.col(measure) * 100.0, F.col("_total")), decimals))
             .drop("_total"))
 

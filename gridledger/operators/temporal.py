@@ -62,7 +62,7 @@ def interval_period_ends(intervals: DataFrame, start: str, end: str, freq: str =
     step = {"month": 1, "quarter": 3, "year": 12}[freq]
     unit = {"month": "month", "quarter": "quarter", "year": "year"}[freq]
     bounds = intervals.agg(F.min(start).alias("_t0"), F.max(start).alias("_t1"))
-    j = intervals.crossJoin(F.broadcast(bounds))
+    j = relational.with_scalars(intervals, bounds)
     first = F.greatest(F.trunc(F.col(start), unit), F.trunc(F.col("_t0"), unit))
     last_end = F.least(F.coalesce(F.col(end).cast("date"), F.col("_t1").cast("date")), F.col("_t1").cast("date"))
     seq = F.when(first <= last_end, F.sequence(first, F.trunc(last_end, unit), F.expr(f"INTERVAL {step} MONTHS")))

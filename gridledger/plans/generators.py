@@ -151,7 +151,7 @@ def build_status_timeseries(history: DataFrame, freq: str = "month", lookback_ye
     per_year = {"month": 12, "quarter": 4, "year": 1}[freq]
     step = {"month": 1, "quarter": 3, "year": 12}[freq]
     table_end = history.agg(F.max("valid_until_date").alias("_table_end"))
-    spells = (history.crossJoin(F.broadcast(table_end))
+    spells = (relational.with_scalars(history, table_end)
               .groupBy(*GENERATOR, "status_code", "capacity_mw")
               .agg(F.min("report_date").alias("start"),
                    F.max(F.coalesce(F.col("valid_until_date"), F.col("_table_end"))).alias("end"),
@@ -179,8 +179,8 @@ def build_status_timeseries(history: DataFrame, freq: str = "month", lookback_ye
     best = (points.groupBy(*GENERATOR, "period_end")
             .agg(F.max(F.struct("start", "status_code", "capacity_mw")).alias("b"))
             .select(*GENERATOR, "period_end", "b.status_code", "b.capacity_mw"))
-    spine = (history.select(*GENERATOR).distinct().crossJoin(F.broadcast(
-        bounded.agg(F.first("p0").alias("p0"), F.first("p1").alias("p1"))))
+    spine = (relational.with_scalars(history.select(*GENERATOR).distinct(),
+                                     bounded.agg(F.first("p0").alias("p0"), F.first("p1").alias("p1")))
              .select(*GENERATOR, F.explode(F.sequence("p0", "p1", F.expr(f"INTERVAL {step} MONTHS"))).alias("pe"))
              .select(*GENERATOR, F.last_day("pe").alias("period_end")))
     return spine.join(best, [*GENERATOR, "period_end"], "left").select(
@@ -202,7 +202,7 @@ def build_transition_dates(history: DataFrame, changelog: DataFrame) -> DataFram
           for c in STATUS_CODES],
         F.max("report_date").alias("latest_report_date"))
     table_latest = history.agg(F.max("report_date").alias("table_latest_report_date"))
-    return (firsts.join(names, GENERATOR, "left").crossJoin(F.broadcast(table_latest))
+    return (relational.with_scalars(firsts.join(names, GENERATOR, "left"), table_latest)
             .select(*GENERATOR, "plant_name_eia", *[f"date_entered_{c}" for c in STATUS_CODES],
                     "latest_report_date", "table_latest_report_date"))
 
@@ -326,7 +326,7 @@ def existing_plant_emissions_mart(spark: SparkSession, root: str, year: int | No
     """Annual CO2 tonnes per existing plant, from fuel burned or generation."""
     merged = build_merged_fuel(_fuel(spark, root))
     yr = (_latest_year(merged) if year is None else spark.range(1).select(F.lit(year).alias("_year")))
-    rows = merged.crossJoin(F.broadcast(yr)).where(F.year("report_date") == F.col("_year"))
+    rows = relational.with_scalars(merged, yr).where(F.year("report_date") == F.col("_year"))
     t = existing_co2e_tonnes(F.col("fuel_type_code_pudl"), F.col("prime_mover_code"),
                              F.col("fuel_consumed_mmbtu"), F.col("net_generation_mwh"))
     return (rows.groupBy("plant_id_eia", F.col("_year").cast("int").alias("report_year"))
@@ -343,10 +343,10 @@ def build_latest_plants(history: DataFrame, fuel: DataFrame, year: int | None =
     """Existing plants of one year with their dominant fuel and location."""
     spark = history.sparkSession
     yr = (_latest_year(history) if year is None else spark.range(1).select(F.lit(year).alias("_year")))
-    records = history.crossJoin(F.broadcast(yr))
+    records = relational.with_scalars(history, yr)
     last = _last_rows_in_year(records).where(F.col("operational_status_code").isin(*vocab.EXISTING_STATUS_CODES))
     cap = last.groupBy("plant_id_eia", "fuel_type_code_pudl").agg(F.sum("capacity_mw").alias("capacity_mw"))
-    gen = (fuel.crossJoin(F.broadcast(yr)).where(F.year("report_date") == F.col("_year"))
+    gen = (relational.with_scalars(fuel, yr).where(F.year("report_date") == F.col("_year"))
            .groupBy("plant_id_eia", "fuel_type_code_pudl")
            .agg(F.sum(F.coalesce(F.col("net_generation_mwh"), F.lit(0.0))).alias("generation_mwh")))
     per_fuel = (cap.join(gen, ["plant_id_eia", "fuel_type_code_pudl"], "left")
@@ -397,10 +397,10 @@ def _full_year(fuel: DataFrame, year: int | None) -> DataFrame:
 def build_capacity_factors(fuel: DataFrame, changelog: DataFrame, year: int | None = None) -> DataFrame:
     """Capacity factor and heat rate per plant and fuel for one full year."""
     yr = _full_year(fuel, year)
-    gen = (fuel.crossJoin(F.broadcast(yr)).where(F.year("report_date") == F.col("_year"))
+    gen = (relational.with_scalars(fuel, yr).where(F.year("report_date") == F.col("_year"))
            .groupBy("plant_id_eia", "fuel_type_code_pudl", "_year")
            .agg(F.sum("net_generation_mwh").alias("mwh"), F.sum("fuel_consumed_mmbtu").alias("mmbtu")))
-    records = distinct_records(changelog).crossJoin(F.broadcast(yr))
+    records = relational.with_scalars(distinct_records(changelog), yr)
     last = _last_rows_in_year(records).where(F.col("operational_status_code") == "OP")
     cap = last.groupBy("plant_id_eia", "fuel_type_code_pudl").agg(F.sum("capacity_mw").alias("capacity_mw"))
     j = gen.join(cap, ["plant_id_eia", "fuel_type_code_pudl"], "inner")

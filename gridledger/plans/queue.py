@@ -63,7 +63,7 @@ def build_date_offsets(texts: DataFrame, col: str = "raw", target_year: int = 20
     choice = digits.agg(F.avg(F.year(as_unix)).alias("y_unix"), F.avg(F.year(as_sheet)).alias("y_sheet"))
     choice = choice.select(
         (F.abs(F.col("y_sheet") - target_year) <= F.abs(F.col("y_unix") - target_year)).alias("use_sheet"))
-    return (digits.crossJoin(F.broadcast(choice))
+    return (relational.with_scalars(digits, choice)
             .select(col, F.when(F.col("use_sheet"), as_sheet).otherwise(as_unix).alias("parsed")))
 
 
@@ -488,7 +488,7 @@ def build_active_totals(events: DataFrame, capacity: DataFrame) -> DataFrame:
     table's date range), so no range join over all spells and periods.
     """
     bounds = events.agg(F.greatest(F.max("effective_date"), F.max("end_date")).cast("date").alias("last"))
-    new = events.where(F.col("status") == "new").crossJoin(F.broadcast(bounds))
+    new = relational.with_scalars(events.where(F.col("status") == "new"), bounds)
     first_q = quarter_start(F.col("effective_date"))
     last_q = F.trunc(F.col("last"), "quarter")
     quarters = F.when(first_q <= last_q, F.sequence(first_q, last_q, F.expr("INTERVAL 3 MONTHS")))

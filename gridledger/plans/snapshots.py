@@ -195,7 +195,7 @@ def two_latest(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     dates = dated.select("report_date").distinct()
     top = dates.orderBy(F.col("report_date").desc()).limit(2)
     bounds = top.agg(F.min("report_date").alias("_old"), F.max("report_date").alias("_new"))
-    j = dated.crossJoin(F.broadcast(bounds))
+    j = relational.with_scalars(dated, bounds)
     old = j.where(F.col("report_date") == F.col("_old")).drop("_old", "_new")
     new = j.where(F.col("report_date") == F.col("_new")).drop("_old", "_new")
     return old, new

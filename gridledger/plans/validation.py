@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.vocab import QUEUE_STATUSES
-from gridledger.operators import quality
+from gridledger.operators import quality, relational
 from gridledger.plans import census, generators, queue, snapshots
 from gridledger.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def _key_violations(df: DataFrame, key: list[str]) -> DataFrame:
     for k in key[1:]:
         any_null = any_null | F.col(k).isNull()
     nulls = df.agg(F.count_if(any_null).alias("b"))
-    return dups.crossJoin(nulls).select((F.col("a") + F.col("b")).cast("long").alias("violations"))
+    return relational.with_scalars(dups, nulls).select((F.col("a") + F.col("b")).cast("long").alias("violations"))
 
 
 def validate_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
