@@ -19,6 +19,7 @@ from gridledger.functions import vocab
 from gridledger.functions.emissions import existing_co2e_tonnes
 from gridledger.functions.text import trim_all
 from gridledger.operators import aggregates, places, quality, relational, temporal
+from gridledger.session import materialize
 from gridledger.sources.tables import read_table
 
 GENERATOR_KEY = ["plant_id_eia", "generator_id", "report_date"]
@@ -179,9 +180,14 @@ def build_status_timeseries(history: DataFrame, freq: str = "month", lookback_ye
     best = (points.groupBy(*GENERATOR, "period_end")
             .agg(F.max(F.struct("start", "status_code", "capacity_mw")).alias("b"))
             .select(*GENERATOR, "period_end", "b.status_code", "b.capacity_mw"))
-    spine = (relational.with_scalars(history.select(*GENERATOR).distinct(),
-                                     bounded.agg(F.first("p0").alias("p0"), F.first("p1").alias("p1")))
-             .select(*GENERATOR, F.explode(F.sequence("p0", "p1", F.expr(f"INTERVAL {step} MONTHS"))).alias("pe"))
+    # the spine bounds depend only on the table's end, a scalar subquery
+    end = F.last_day(table_end.scalar())
+    p1 = F.last_day(F.add_months(
+        F.trunc(F.add_months(end, 1 - step), {"month": "month", "quarter": "quarter", "year": "year"}[freq]),
+        step - 1))
+    p0 = F.last_day(F.add_months(p1, -step * (per_year * lookback_years - 1)))
+    spine = (history.select(*GENERATOR).distinct()
+             .select(*GENERATOR, F.explode(F.sequence(p0, p1, F.expr(f"INTERVAL {step} MONTHS"))).alias("pe"))
              .select(*GENERATOR, F.last_day("pe").alias("period_end")))
     return spine.join(best, [*GENERATOR, "period_end"], "left").select(
         *GENERATOR, "period_end", "status_code", "capacity_mw")
@@ -189,8 +195,11 @@ def build_status_timeseries(history: DataFrame, freq: str = "month", lookback_ye
 
 def generator_status_timeseries_mart(spark: SparkSession, root: str, freq: str = "month",
                                      lookback_years: int = 3) -> DataFrame:
-    """Status and capacity of every generator at each month end of the last three years."""
-    return build_status_timeseries(load_history(spark, root), freq, lookback_years)
+    """Status and capacity of every generator at each month end of the last three years.
+
+    The history is read for the spells and again for the spine, so it is
+    written once to the shared checkpoint folder first."""
+    return build_status_timeseries(materialize(load_history(spark, root)), freq, lookback_years)
 
 
 def build_transition_dates(history: DataFrame, changelog: DataFrame) -> DataFrame:
@@ -371,8 +380,10 @@ def build_latest_plants(history: DataFrame, fuel: DataFrame, year: int | None =
 
 
 def latest_plants_mart(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    """Existing plants in a year: dominant fuel, its capacity, operating date and county."""
-    return build_latest_plants(load_history(spark, root), _fuel(spark, root), year)
+    """Existing plants in a year: dominant fuel, its capacity, operating date and county.
+
+    The history feeds three aggregations, so it is written once first."""
+    return build_latest_plants(materialize(load_history(spark, root)), _fuel(spark, root), year)
 
 
 SIZE_BANDS = [(110.0, "up to 110 MW"), (450.0, "up to 450 MW"), (None, "over 450 MW")]

@@ -31,6 +31,7 @@ from gridledger.functions.emissions import proposed_co2e_tonnes
 from gridledger.functions.text import poi_token_key, trim_all
 from gridledger.operators import places, relational
 from gridledger.plans import ordinances, queue
+from gridledger.session import materialize
 
 #: Date columns of the second layout and the warehouse names they take.
 DATE_COLUMNS = {"queue_date": "queue_date", "date_proposed": "proposed_completion_date",
@@ -90,7 +91,10 @@ class NumberedQueueWarehouse:
             vocab.status_rank(F.col("interconnection_status_lbnl")).alias("_rank"),
             parse_date_text("date_proposed").alias("_proposed"),
             parse_date_text("queue_date").alias("_queued"))
-        survivors = relational.keep_best_per_key(keyed, key_cols, ["_proposed", "_rank", "_queued"], ["project_id"])
+        # the surviving rows feed all three tables; they are written once to
+        # the shared checkpoint folder instead of being recomputed for each
+        survivors = materialize(relational.keep_best_per_key(
+            keyed, key_cols, ["_proposed", "_rank", "_queued"], ["project_id"]))
         projects = survivors.select(
             "project_id", "power_market", "utility", "point_of_interconnection",
             F.col("_status").alias("queue_status"), "interconnection_status_lbnl",

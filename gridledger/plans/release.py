@@ -24,11 +24,12 @@ def build_and_publish(spark: SparkSession, root: str, out_root: str, target: str
     """Build the warehouse and marts from the raw tables under ``root``,
     validate the warehouse, and publish everything under ``out_root``.
 
-    Validation runs before any table is written, so a failing run publishes
-    nothing; the manifest row is written last.
+    The warehouse tables are computed once into the shared checkpoint folder
+    and validated there, before anything is written under ``out_root``, so a
+    failing run publishes nothing; the manifest row is written last.
     """
     from gridledger.plans import generators, queue, validation
-    warehouse = validation.build_warehouse(spark, root)
+    warehouse = validation.write_warehouse(validation.build_warehouse(spark, root))
     raise_on_failures(validation.validate_warehouse(warehouse))
     wh = queue.QueueWarehouse.load(spark, root)
     history = generators.load_history(spark, root)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridledger.functions.vocab import QUEUE_STATUSES
 from gridledger.operators import quality, relational
 from gridledger.plans import census, generators, queue, snapshots
+from gridledger.session import materialize
 from gridledger.sources.tables import read_table
 
 
@@ -79,6 +80,13 @@ def validate_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
+def write_warehouse(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write every table once under the shared checkpoint folder and continue
+    from the written copies, so that the checks read what a run would publish
+    and no table is recomputed for each check that reads it."""
+    return {name: materialize(df) for name, df in tables.items()}
+
+
 def warehouse_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Checks over the warehouse tables built from ``root``."""
-    return validate_warehouse(build_warehouse(spark, root))
+    """Checks over the warehouse tables built from ``root``, once written."""
+    return validate_warehouse(write_warehouse(build_warehouse(spark, root)))
