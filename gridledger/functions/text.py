@@ -79,3 +79,27 @@ def stable_id(*parts: Column) -> Column:
 
 def format_fixed(col: Column, decimals: int = 3) -> Column:
     return F.format_string(f"%.{decimals}f", col)
+
+
+def normalize_code(col: Column, width: int) -> Column:
+    """Zero-pad a numeric code to ``width`` digits without ever truncating.
+
+    Whitespace is stripped and a trailing ``.0`` (a code read as a float) is
+    dropped. Text that is not all digits, or longer than ``width``, gives
+    null, so a bad code never passes as a valid one.
+    """
+    digits = F.regexp_replace(trim_all(col.cast("string")), r"\.0+$", "")
+    ok = digits.rlike(r"^[0-9]+$") & (F.length(digits) <= width)
+    return F.when(ok, F.lpad(digits, width, "0"))
+
+
+def parent_code(code: Column, width: int) -> Column:
+    """The first ``width`` characters of a normalised code (a county's state,
+    a tract's county); null for a null or shorter code."""
+    return F.when(F.length(code) >= width, F.substring(code, 1, width))
+
+
+def keyword_flags(col: Column, patterns: dict[str, str]) -> list[Column]:
+    """One boolean column per named case-insensitive regular expression;
+    null text gives null flags."""
+    return [F.when(col.isNotNull(), col.rlike("(?i)" + pattern)).alias(name) for name, pattern in patterns.items()]

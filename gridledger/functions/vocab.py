@@ -141,3 +141,15 @@ EXISTING_STATUS_CODES = ["OP", "SB", "OS", "OA"]
 
 def generator_status_code(col: Column) -> Column:
     return lookup(col, GENERATOR_STATUS_CODES).cast("long")
+
+
+def classify_milestones(status: Column, impact_study_done: Column, facility_study_done: Column,
+                        agreement_done: Column) -> tuple[Column, Column]:
+    """(is_actionable, is_nearly_certain) of a queue project from study
+    milestones: nearly certain when the interconnection agreement is done,
+    actionable when either study is done and the agreement is not. Both are
+    null unless the project is active; a null milestone counts as not done."""
+    active = status == "active"
+    done = F.coalesce(agreement_done, F.lit(False))
+    study = F.coalesce(impact_study_done, F.lit(False)) | F.coalesce(facility_study_done, F.lit(False))
+    return F.when(active, study & ~done), F.when(active, done)

@@ -42,3 +42,55 @@ def apply_overrides(df: DataFrame, fixes: DataFrame, on: Sequence[str], insert:
         else:
             out.append(F.col(c))
     return j.select(*out, F.coalesce(F.col("_fixed"), F.lit(False)).alias(flag))
+
+
+def select_rename(df: DataFrame, spec: Mapping[str, str | tuple[str, str] | None]) -> DataFrame:
+    """Select, rename, cast and drop columns from one mapping.
+
+    ``spec`` maps each kept source column to its new name, or to
+    ``(new_name, type)`` to cast it as well (``try_cast``: a value that does
+    not fit becomes null); ``None`` keeps the name. Columns not in ``spec``
+    are dropped; a ``spec`` column missing from ``df`` is an error.
+    """
+    missing = [c for c in spec if c not in df.columns]
+    if missing:
+        raise KeyError(f"columns not found: {missing}")
+    out = []
+    for src, target in spec.items():
+        if target is None:
+            out.append(F.col(src))
+        elif isinstance(target, tuple):
+            name, dtype = target
+            out.append(F.col(src).try_cast(dtype).alias(name))
+        else:
+            out.append(F.col(src).alias(target))
+    return df.select(*out)
+
+
+def rescale_percents(df: DataFrame, percent_cols: Sequence[str], percentile_cols: Sequence[str] = ()) -> DataFrame:
+    """Put percent columns on a 0-1 scale and percentile columns on 0-100.
+
+    Each column's scale is read from its maximum over the whole table (one
+    aggregate, attached as a scalar): up to 1 stays, up to 105 is divided by
+    100, up to 10500 by 10000; a larger maximum or a negative value fails
+    the job. Percentile columns whose maximum is at most 1 are multiplied
+    by 100.
+    """
+    from gridledger.operators.relational import with_scalars
+    if not percent_cols and not percentile_cols:
+        return df
+    stats = df.agg(*[F.max(c).alias(f"_max_{c}") for c in [*percent_cols, *percentile_cols]],
+                   *[F.min(c).alias(f"_min_{c}") for c in percent_cols])
+    j = with_scalars(df, stats)
+    changes = {}
+    for c in percent_cols:
+        mx, mn = F.col(f"_max_{c}"), F.col(f"_min_{c}")
+        divisor = (F.when(mx.isNull() | (mx <= 1), F.lit(1.0)).when(mx <= 105, F.lit(100.0))
+                   .when(mx <= 10500, F.lit(10000.0)))
+        bad = F.concat(F.lit(f"cannot infer the scale of {c}"))
+        checked = F.when(mn < 0, F.raise_error(bad)).when(divisor.isNull(), F.raise_error(bad))
+        changes[c] = F.coalesce(checked.cast("double"), F.col(c) / divisor)
+    for c in percentile_cols:
+        mx = F.col(f"_max_{c}")
+        changes[c] = F.when(mx <= 1, F.col(c) * 100.0).otherwise(F.col(c).cast("double"))
+    return j.withColumns(changes).select(*df.columns)

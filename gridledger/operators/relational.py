@@ -129,3 +129,50 @@ def allocate_by_share(assets: DataFrame, owners: DataFrame, key: str, owner: str
     j = assets.join(owners.select(key, owner, share), key, "left")
     s = F.coalesce(F.col(share), F.lit(1.0))
     return j.withColumns({share: s, **{m: F.col(m) * s for m in measures}})
+
+
+class CardinalityError(RuntimeError):
+    pass
+
+
+def _duplicate_key_count(df: DataFrame, keys: Sequence[Column]) -> int:
+    """Number of key values held by more than one row (null keys never join,
+    so they are left out)."""
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & k.isNotNull()
+    return (df.where(not_null).groupBy(*keys).count().where(F.col("count") > 1).count())
+
+
+def join_checked(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, how: str = "inner",
+                 cardinality: str | None = None,
+                 left_keys: Sequence[Column] | None = None,
+                 right_keys: Sequence[Column] | None = None) -> DataFrame:
+    """Equi-join with an optional ``1:1``, ``m:1`` or ``1:m`` guarantee.
+
+    ``on`` is a list of shared column names or a join condition (expression
+    keys); with a condition, pass the key expressions of each side as
+    ``left_keys`` / ``right_keys`` for the check. A side that must be unique
+    is checked with one aggregate before the join is returned, and a
+    violation raises ``CardinalityError``.
+    """
+    if how not in ("inner", "left", "right", "full"):
+        raise ValueError(f"unsupported join type {how!r}")
+    if cardinality not in (None, "1:1", "m:1", "1:m"):
+        raise ValueError(f"unsupported cardinality {cardinality!r}")
+    if cardinality:
+        lk = left_keys if left_keys is not None else [F.col(c) for c in on]
+        rk = right_keys if right_keys is not None else [F.col(c) for c in on]
+        if cardinality in ("1:1", "1:m") and _duplicate_key_count(left, lk):
+            raise CardinalityError(f"left keys are not unique for a {cardinality} join")
+        if cardinality in ("1:1", "m:1") and _duplicate_key_count(right, rk):
+            raise CardinalityError(f"right keys are not unique for a {cardinality} join")
+    return left.join(right, on, how)
+
+
+def replace_slice(base: DataFrame, other: DataFrame, predicate: Column) -> DataFrame:
+    """Rows of ``base`` outside the slice ``predicate`` plus the rows of
+    ``other`` inside it: one source replaces another for chosen regions or
+    resources. A null predicate counts as outside the slice."""
+    inside = F.coalesce(predicate, F.lit(False))
+    return base.where(~inside).unionByName(other.where(inside), allowMissingColumns=True)

@@ -72,3 +72,39 @@ def explode_links(df: DataFrame, key: str, col: str, out: str, delimiter_pattern
     from gridledger.functions.text import split_items
     return (df.select(key, F.explode(split_items(F.col(col), delimiter_pattern)).alias(out))
             .distinct())
+
+
+def unpivot_measures(df: DataFrame, ids: Sequence[str], name: str = "variable", value: str = "value",
+                     measures: Sequence[str] | None = None) -> DataFrame:
+    """Wide to long: one row per id and measure column, nulls kept. The
+    measures (all non-id columns by default) must share a type or widen to
+    one."""
+    cols = list(measures) if measures is not None else [c for c in df.columns if c not in ids]
+    return df.unpivot(list(ids), cols, name, value)
+
+
+def normalize_entities(flat: DataFrame, specs: dict[str, tuple[Sequence[str], Sequence[str]]],
+                       latest: str | None = None) -> dict[str, DataFrame]:
+    """Split a flat table into keyed entity tables.
+
+    ``specs`` maps a table name to ``(key columns, attribute columns)``. Each
+    table gets one row per key; when rows of one key disagree, the row with
+    the greatest ``latest`` value wins (then the greatest attributes, so the
+    choice is deterministic). A spec without attributes is a link table of
+    distinct key tuples. Rows with a null key part are dropped.
+    """
+    from gridledger.operators.relational import keep_best_per_key
+    out = {}
+    for table, (keys, attrs) in specs.items():
+        not_null = F.lit(True)
+        for k in keys:
+            not_null = not_null & F.col(k).isNotNull()
+        rows = flat.where(not_null)
+        if not attrs:
+            out[table] = rows.select(*keys).distinct()
+            continue
+        order = ([latest] if latest else []) + list(attrs)
+        cols = list(keys) + list(attrs) + ([latest] if latest and latest not in attrs else [])
+        best = keep_best_per_key(rows.select(*cols), list(keys), order)
+        out[table] = best.select(*keys, *attrs)
+    return out
