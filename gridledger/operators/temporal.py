@@ -109,3 +109,36 @@ def asof_join_nearest(left: DataFrame, right: DataFrame, by: str, on: str, match
     choice = near.select(by, "_t", pick.alias("_m"))
     j = left.join(choice, (left[by] == choice[by]) & (left[on] == choice["_t"]), "left")
     return j.select(left["*"], *[F.col(f"_m.{c}").alias(c) for c in [matched, *payload]])
+
+
+#: Rows per block of a blocked running scan; a key with more rows is split
+#: over several tasks.
+CARRY_BLOCK_ROWS = 100_000
+
+
+def carry_forward(df: DataFrame, key: Sequence[str], order: str, values: dict[str, Column],
+                  block: int = CARRY_BLOCK_ROWS) -> DataFrame:
+    """Add, for each named expression, its last non-null value at or before
+    each row within ``key`` in ``order`` (an integral, unique position).
+
+    A running window over a whole key would put a key holding a large part
+    of the table in one task. Instead rows are cut into position blocks of
+    ``block``: the scan runs inside each block, each block's last value is
+    a partial aggregate, and a window over those per-block rows (one per
+    block, not per row) carries values into later blocks.
+    """
+    blk = F.floor(F.col(order) / block).cast("long")
+    b = df.withColumn("_blk", blk)
+    inside = Window.partitionBy(*key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.select("*", *[F.last(expr, ignorenulls=True).over(inside).alias(f"_in_{name}")
+                           for name, expr in values.items()])
+    tails = b.groupBy(*key, "_blk").agg(*[
+        F.max(F.when(expr.isNotNull(), F.struct(F.col(order).alias("o"), expr.alias("v")))).alias(f"_t_{name}")
+        for name, expr in values.items()])
+    before = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(*key, "_blk", *[F.last(F.col(f"_t_{name}.v"), ignorenulls=True).over(before)
+                                         .alias(f"_c_{name}") for name in values])
+    cond = [local[k].eqNullSafe(carry[k]) for k in key] + [local["_blk"] == carry["_blk"]]
+    j = local.join(carry, cond, "left")
+    return j.select(local["*"], *[F.coalesce(local[f"_in_{name}"], carry[f"_c_{name}"]).alias(name)
+                                  for name in values]).drop("_blk", *[f"_in_{name}" for name in values])

@@ -210,3 +210,22 @@ def test_lifecycle_spells(spark):
     assert got == [("a", "new", D(2020, 1, 1), None), ("o", "new", D(2019, 1, 1), D(2022, 1, 1)),
                    ("o", "operational", D(2022, 1, 1), None), ("w", "new", D(2020, 1, 1), D(2021, 1, 1)),
                    ("w", "withdrawn", D(2021, 1, 1), None), ("x", "withdrawn", D(2021, 1, 1), None)]
+
+
+def test_carry_forward_matches_running_window(spark):
+    from pyspark.sql import Window
+    rng = random.Random(7)
+    rows = []
+    for doc in ["hot", "cold", None]:
+        n = 400 if doc == "hot" else 30
+        for pos in range(n):
+            v = rng.choice([None, None, None, f"{doc}-{pos}"])
+            rows.append((doc, pos, v))
+    df = spark.createDataFrame(rows, "doc string, pos long, v string")
+    w = Window.partitionBy("doc").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.doc, r.pos): r.last for r in
+            df.select("doc", "pos", F.last("v", ignorenulls=True).over(w).alias("last")).collect()}
+    for block in (7, 64, 10_000):
+        got = temporal.carry_forward(df, ["doc"], "pos", {"last": F.col("v")}, block=block)
+        assert {(r.doc, r.pos): r.last for r in got.collect()} == want
+        assert got.columns == ["doc", "pos", "v", "last"]
