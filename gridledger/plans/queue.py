@@ -144,10 +144,23 @@ def build_dedupe(raw: DataFrame, resolved: DataFrame) -> DataFrame:
     the latest proposed completion date, then the highest status rank, then
     the latest queue date (nulls lose), then the smallest id.
     """
+    keyed = _dedupe_keyed(raw, resolved)
+    best = relational.keep_best_per_key(keyed, DEDUPE_KEY, ["_proposed", "status_rank", "_queued"], ["project_id"])
+    return best.select("project_id", "poi_key", "capacity_mw", "power_market",
+                       "canonical_generation_types", "status_rank")
+
+
+#: Columns that identify re-filed copies of one project.
+DEDUPE_KEY = ["poi_key", "capacity_mw", "county_key", "state_key", "utility_key",
+              "canonical_generation_types", "status_key"]
+
+
+def _dedupe_keyed(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each project's representative row with its dedupe key parts and tie-breakers."""
     reps = representative_rows(raw)
     geo = (resolved.groupBy("project_id")
            .agg(F.min("county_id_fips").alias("county_key"), F.min("state_id_fips").alias("state_key")))
-    keyed = (reps.join(geo, "project_id", "left").select(
+    return (reps.join(geo, "project_id", "left").select(
         "project_id", "power_market", "canonical_generation_types", "capacity_mw",
         poi_token_key(F.col("point_of_interconnection")).alias("poi_key"),
         "county_key", "state_key",
@@ -156,11 +169,16 @@ def build_dedupe(raw: DataFrame, resolved: DataFrame) -> DataFrame:
         vocab.status_rank(F.col("interconnection_status_fyi")).alias("status_rank"),
         parse_date_text("proposed_completion_date").alias("_proposed"),
         parse_date_text("queue_date").alias("_queued")))
-    key = ["poi_key", "capacity_mw", "county_key", "state_key", "utility_key",
-           "canonical_generation_types", "status_key"]
-    best = relational.keep_best_per_key(keyed, key, ["_proposed", "status_rank", "_queued"], ["project_id"])
-    return best.select("project_id", "poi_key", "capacity_mw", "power_market",
-                       "canonical_generation_types", "status_rank")
+
+
+def dedupe_keys(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``project_id, dedupe_key``: a 64-bit hash of each project's dedupe key.
+
+    Projects with equal keys hash equally; a rare collision only puts two
+    groups together where the hash is used to find related projects.
+    """
+    keyed = _dedupe_keyed(raw, located_rows(raw, gazetteer))
+    return keyed.select("project_id", F.xxhash64(*[F.col(c) for c in DEDUPE_KEY]).alias("dedupe_key"))
 
 
 def located_rows(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -580,32 +598,35 @@ def build_projects_wide(long: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(wide, overflow)``: projects needing a third slot go to
     ``overflow`` (project_id, kind, n) instead of ``wide``.
+
+    One ``groupBy`` per project collects its distinct generation rows
+    (largest capacity first, then resource name; null capacities last), its
+    distinct storage rows and its distinct counties as sorted arrays, and
+    the slots are read by position. A project holds a handful of resources
+    and counties, so the arrays stay small; no join is needed.
     """
-    gen = (long.where(F.col("resource") != "Battery Storage")
-           .select("project_id", "resource", "capacity_mw").distinct())
-    gen = gen.withColumn("slot", F.row_number().over(
-        Window.partitionBy("project_id").orderBy(F.col("capacity_mw").desc_nulls_last(),
-                                                 F.col("resource").asc_nulls_last())))
-    storage = (long.where(F.col("resource") == "Battery Storage")
-               .select("project_id", "resource", "capacity_mw").distinct()
-               .groupBy("project_id").agg(F.sum("capacity_mw").alias("storage_mw")))
-    counties = long.where(F.col("county_id_fips").isNotNull()).select("project_id", "county_id_fips").distinct()
-    counties = counties.withColumn("slot", F.row_number().over(
-        Window.partitionBy("project_id").orderBy("county_id_fips")))
-    gen_w = gen.groupBy("project_id").agg(
-        *[F.max(F.when(F.col("slot") == i, F.col(c))).alias(f"{c}_{i}")
-          for i in (1, 2) for c in ("resource", "capacity_mw")],
-        F.max("slot").alias("n_gen"))
-    cty_w = counties.groupBy("project_id").agg(
-        *[F.max(F.when(F.col("slot") == i, F.col("county_id_fips"))).alias(f"county_id_fips_{i}")
-          for i in (1, 2)],
-        F.max("slot").alias("n_cty"))
-    ids = long.select("project_id").distinct()
-    wide = (ids.join(gen_w, "project_id", "left").join(storage, "project_id", "left")
-            .join(cty_w, "project_id", "left"))
-    too_many = (F.coalesce(F.col("n_gen"), F.lit(0)) > 2) | (F.coalesce(F.col("n_cty"), F.lit(0)) > 2)
+    storage = F.col("resource") == "Battery Storage"
+    gen_item = F.when(~storage, F.struct(F.col("capacity_mw").isNull().alias("_null_mw"),
+                                         (-F.col("capacity_mw")).alias("_neg_mw"),
+                                         F.col("resource").alias("resource"),
+                                         F.col("capacity_mw").alias("capacity_mw")))
+    store_item = F.when(storage, F.struct(F.col("resource").alias("resource"), F.col("capacity_mw").alias("mw")))
+    g = long.groupBy("project_id").agg(
+        F.sort_array(F.collect_set(gen_item)).alias("_gen"),
+        F.collect_set(store_item).alias("_store"),
+        F.sort_array(F.collect_set("county_id_fips")).alias("_cty"))
+    known = F.filter(F.col("_store"), lambda x: x["mw"].isNotNull())
+    storage_mw = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x["mw"]))
+    wide = g.select(
+        "project_id",
+        *[F.get(F.col("_gen"), i)[c].alias(f"{c}_{i + 1}") for i in (0, 1) for c in ("resource", "capacity_mw")],
+        storage_mw.alias("storage_mw"),
+        *[F.get(F.col("_cty"), i).alias(f"county_id_fips_{i + 1}") for i in (0, 1)],
+        F.size("_gen").alias("n_gen"), F.size("_cty").alias("n_cty"))
+    too_many = (F.col("n_gen") > 2) | (F.col("n_cty") > 2)
     overflow = wide.where(too_many).select(
-        "project_id", F.col("n_gen").alias("n_generation_slots"), F.col("n_cty").alias("n_county_slots"))
+        "project_id", F.when(F.col("n_gen") > 0, F.col("n_gen")).alias("n_generation_slots"),
+        F.when(F.col("n_cty") > 0, F.col("n_cty")).alias("n_county_slots"))
     out = wide.where(~too_many).select(
         "project_id", "resource_1", "capacity_mw_1", "resource_2", "capacity_mw_2", "storage_mw",
         "county_id_fips_1", "county_id_fips_2")

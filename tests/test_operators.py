@@ -229,3 +229,37 @@ def test_carry_forward_matches_running_window(spark):
         got = temporal.carry_forward(df, ["doc"], "pos", {"last": F.col("v")}, block=block)
         assert {(r.doc, r.pos): r.last for r in got.collect()} == want
         assert got.columns == ["doc", "pos", "v", "last"]
+
+
+def test_projects_wide_against_brute_force(spark):
+    rows = [
+        ("p1", "Solar", 100.0, "01001"), ("p1", "Solar", 100.0, "01003"), ("p1", "Battery Storage", 20.0, "01001"),
+        ("p1", "Battery Storage", 20.0, "01003"), ("p1", "Onshore Wind", 100.0, "01001"),
+        ("p2", "Natural Gas", None, "01001"), ("p2", "Solar", 5.0, None), ("p2", None, 3.0, "01001"),
+        ("p3", "Solar", 1.0, "01001"), ("p3", "Solar", 1.0, "01003"), ("p3", "Solar", 1.0, "01005"),
+        ("p4", "Battery Storage", None, "01001"), ("p4", "Battery Storage", 7.0, "01001"),
+        ("p5", "Solar", 2.0, "01001"), ("p5", "Onshore Wind", 3.0, "01001"), ("p5", "Hydro", 1.0, "01001"),
+    ]
+    long = spark.createDataFrame(rows, "project_id string, resource string, capacity_mw double, county_id_fips string")
+    wide, overflow = queue.build_projects_wide(long)
+
+    def brute(pid):
+        mine = [r for r in rows if r[0] == pid]
+        gen = sorted({(r[1], r[2]) for r in mine if r[1] is not None and r[1] != "Battery Storage"},
+                     key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
+        store = {(r[1], r[2]) for r in mine if r[1] == "Battery Storage"}
+        known = [mw for _, mw in store if mw is not None]
+        cty = sorted({r[3] for r in mine if r[3] is not None})
+        slot = lambda xs, i: xs[i] if i < len(xs) else (None, None)
+        return (len(gen), len(cty), (pid, *slot(gen, 0), *slot(gen, 1), sum(known) if known else None,
+                                     cty[0] if cty else None, cty[1] if len(cty) > 1 else None))
+
+    want_wide, want_over = set(), set()
+    for pid in sorted({r[0] for r in rows}):
+        n_gen, n_cty, row = brute(pid)
+        if n_gen > 2 or n_cty > 2:
+            want_over.add(pid)
+        else:
+            want_wide.add(row)
+    assert set(map(tuple, wide.collect())) == want_wide
+    assert {r.project_id for r in overflow.collect()} == want_over == {"p3", "p5"}
