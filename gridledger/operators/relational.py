@@ -18,7 +18,7 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None,
     """Hint ``df`` for broadcast only when its row count is within bounds.
 
     ``rows`` is a known upper bound on the row count (for example the size of
-    the reference table it derives from); without it the rows are counted.
+    the lookup table it derives from); without it the rows are counted.
     """
     n = df.count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
