@@ -176,3 +176,33 @@ def replace_slice(base: DataFrame, other: DataFrame, predicate: Column) -> DataF
     resources. A null predicate counts as outside the slice."""
     inside = F.coalesce(predicate, F.lit(False))
     return base.where(~inside).unionByName(other.where(inside), allowMissingColumns=True)
+
+
+def union_sources(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """Stack frames by column name, tagging each row with its source name;
+    columns a frame lacks are null."""
+    out = None
+    for name, df in frames.items():
+        tagged = df.withColumn(tag, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
+def top_k_groups(df: DataFrame, keys: Sequence[str], measure: str, k: int, out: str = "total") -> DataFrame:
+    """The ``k`` groups with the largest sum of ``measure`` (ties to the
+    smaller keys), ranked from 1. The sums are partial aggregates; only the
+    group totals reach the final sort, and the limit is the feature."""
+    sums = df.groupBy(*keys).agg(F.sum(measure).alias(out)).where(F.col(out).isNotNull())
+    order = [F.col(out).desc(), *[F.col(c).asc_nulls_last() for c in keys]]
+    top = sums.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *keys, out)
+
+
+def impute_unique_in_group(df: DataFrame, donors: DataFrame, group: str, col: str) -> DataFrame:
+    """Fill null ``col`` from the donors of the row's ``group`` when all donors
+    of that group agree on one non-null value; otherwise leave it null."""
+    single = (donors.where(F.col(group).isNotNull() & F.col(col).isNotNull())
+              .groupBy(group).agg(F.count_distinct(col).alias("_n"), F.min(col).alias("_v"))
+              .where(F.col("_n") == 1).select(group, "_v"))
+    return (df.join(single, group, "left")
+            .withColumn(col, F.coalesce(F.col(col), F.col("_v"))).drop("_v").select(*df.columns))

@@ -142,3 +142,31 @@ def carry_forward(df: DataFrame, key: Sequence[str], order: str, values: dict[st
     j = local.join(carry, cond, "left")
     return j.select(local["*"], *[F.coalesce(local[f"_in_{name}"], carry[f"_c_{name}"]).alias(name)
                                   for name in values]).drop("_blk", *[f"_in_{name}" for name in values])
+
+
+def period_bounds(col: Column, freq: str = "month") -> Column:
+    """Struct of ``year``, ``start`` and ``end`` (dates) of the month, quarter
+    or year holding ``col``."""
+    unit = {"month": "month", "quarter": "quarter", "year": "year"}[freq]
+    months = {"month": 1, "quarter": 3, "year": 12}[freq]
+    start = F.trunc(col.cast("date"), unit)
+    return F.struct(F.year(col).alias("year"), start.alias("start"),
+                    F.last_day(F.add_months(start, months - 1)).alias("end"))
+
+
+def densify(df: DataFrame, key: Sequence[str], time: str, freq: str = "month") -> DataFrame:
+    """Every period between each key's first and last ``time`` (period
+    starts), with the key's row where one exists and nulls elsewhere.
+
+    The spine is built per key with ``sequence`` + ``explode`` (work follows
+    the output), never by crossing all keys with all periods.
+    """
+    unit = {"month": "month", "quarter": "quarter", "year": "year"}[freq]
+    step = {"month": 1, "quarter": 3, "year": 12}[freq]
+    rows = df.withColumn(time, F.trunc(F.col(time).cast("date"), unit))
+    span = rows.groupBy(*key).agg(F.min(time).alias("_t0"), F.max(time).alias("_t1"))
+    spine = span.select(*key, F.explode(F.sequence("_t0", "_t1", F.expr(f"INTERVAL {step} MONTHS"))).alias(time))
+    s, r = spine.alias("_s"), rows.alias("_r")
+    cond = [F.col(f"_s.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in key] + [F.col(f"_s.{time}") == F.col(f"_r.{time}")]
+    return s.join(r, cond, "left").select(*[F.col(f"_s.{k}").alias(k) for k in key], F.col(f"_s.{time}").alias(time),
+                                          *[F.col(f"_r.{c}").alias(c) for c in df.columns if c not in (*key, time)])

@@ -48,3 +48,21 @@ def query_tables(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame],
     ``:name``. Values are bound, never spliced into the text.
     """
     return spark.sql(sql, args=dict(params or {}), **tables)
+
+
+def write_tables(tables: Mapping[str, DataFrame], root: str, order: Sequence[str] | None = None) -> dict[str, str]:
+    """Write each table as Parquet under ``root/<name>``, parents before
+    children when ``order`` lists them, and return the paths.
+
+    An existing path is an error, never overwritten: a run writes into a
+    fresh folder (a new version) and publishes it only when every table is
+    written.
+    """
+    names = list(order) if order else list(tables)
+    missing = [n for n in tables if n not in names]
+    paths = {}
+    for name in names + missing:
+        path = f"{root.rstrip('/')}/{name}"
+        tables[name].write.mode("errorifexists").parquet(path)
+        paths[name] = path
+    return paths

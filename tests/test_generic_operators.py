@@ -154,3 +154,58 @@ def test_normalize_entities_latest_wins(spark):
     }, latest="election_day")
     assert [tuple(r) for r in out["positions"].collect()] == [("p1", "Mayor (at large)")]
     assert sorted(tuple(r) for r in out["position_counties"].collect()) == [("p1", "c1"), ("p1", "c2")]
+
+
+def test_write_tables_never_overwrites(spark, scratch):
+    root = os.path.join(scratch, "run-1")
+    a = spark.createDataFrame([(1,)], "id long")
+    b = spark.createDataFrame([(1, 2)], "id long, child long")
+    paths = files.write_tables({"child": b, "parent": a}, root, order=["parent", "child"])
+    assert list(paths) == ["parent", "child"]
+    assert spark.read.parquet(paths["child"]).count() == 1
+    with pytest.raises(Exception):
+        files.write_tables({"parent": a}, root)
+
+
+def test_union_sources_tags_and_fills(spark):
+    a = spark.createDataFrame([(1, "x")], "id long, a string")
+    b = spark.createDataFrame([(2, 3.0)], "id long, b double")
+    got = sorted(tuple(r) for r in relational.union_sources({"one": a, "two": b}).collect())
+    assert got == [(1, "x", "one", None), (2, None, "two", 3.0)]
+
+
+def test_top_k_groups(spark):
+    df = spark.createDataFrame([("a", 5.0), ("a", 5.0), ("b", 10.0), ("c", 10.0), ("d", None), ("e", 1.0)],
+                               "g string, mw double")
+    got = [tuple(r) for r in relational.top_k_groups(df, ["g"], "mw", 3).collect()]
+    assert got == [(1, "a", 10.0), (2, "b", 10.0), (3, "c", 10.0)]
+
+
+def test_impute_unique_in_group(spark):
+    df = spark.createDataFrame([("r1", "BA1", None), ("r2", "BA2", None), ("r3", "BA1", "X"), ("r4", None, None)],
+                               "id string, ba string, region string")
+    donors = spark.createDataFrame([("BA1", "PJM"), ("BA1", "PJM"), ("BA2", "PJM"), ("BA2", "MISO"), (None, "SPP")],
+                                   "ba string, region string")
+    got = {r.id: r.region for r in relational.impute_unique_in_group(df, donors, "ba", "region").collect()}
+    assert got == {"r1": "PJM", "r2": None, "r3": "X", "r4": None}
+
+
+def test_distinct_values(spark):
+    from gridledger.operators import aggregates
+    df = spark.createDataFrame([("a", "z"), ("a", "y"), ("a", "z"), ("b", None)], "k string, v string")
+    got = {r.k: r.v_values for r in aggregates.distinct_values(df, ["k"], "v").collect()}
+    assert got == {"a": ["y", "z"], "b": None}
+
+
+def test_period_bounds_and_densify(spark):
+    import datetime as dt
+    from gridledger.operators import temporal
+    d = dt.date
+    df = spark.createDataFrame([("p", d(2024, 1, 15), 1.0), ("p", d(2024, 4, 2), 2.0), ("q", d(2024, 2, 1), 3.0),
+                                (None, d(2024, 1, 1), 4.0), (None, d(2024, 2, 1), 5.0)], "k string, t date, v double")
+    b = df.select(temporal.period_bounds(F.col("t"), "quarter").alias("b")).first().b
+    assert (b.year, b.start, b.end) == (2024, d(2024, 1, 1), d(2024, 3, 31))
+    got = sorted(((r.k or ""), r.t, r.v) for r in temporal.densify(df, ["k"], "t").collect())
+    assert got == [("", d(2024, 1, 1), 4.0), ("", d(2024, 2, 1), 5.0),
+                   ("p", d(2024, 1, 1), 1.0), ("p", d(2024, 2, 1), None), ("p", d(2024, 3, 1), None),
+                   ("p", d(2024, 4, 1), 2.0), ("q", d(2024, 2, 1), 3.0)]
