@@ -51,10 +51,7 @@ def measure(texts: pa.Array, gram: int = 5) -> list[np.ndarray]:
     np.add.at(cover, begin[twice] + gram, -1)
     covered = np.concatenate([[0], np.cumsum(np.cumsum(cover)[:len(words.starts)] > 0)])
 
-    ends = np.union1d(np.flatnonzero(data == 10), edges[1:])
-    starts = np.concatenate([[0], ends[:-1] + (np.append(data, 0)[ends[:-1]] == 10)]) if len(ends) else ends
-    # a text may begin right after another text's last byte, where no line feed stands between
-    starts = np.maximum(starts, edges[np.searchsorted(edges, ends, "left") - 1]) if len(ends) else starts
+    starts, ends = tx.lines(data, edges)
     filled = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[filled], ends[filled]
     line_doc = np.searchsorted(edges, starts, "right") - 1

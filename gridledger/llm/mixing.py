@@ -80,11 +80,15 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", weights: tuple[f
     rest = F.col("taken") - (F.col("turn") - 1) * F.col("size")
     text = F.when(rest >= F.col("size"), F.col("doc.text")).otherwise(
         F.array_join(F.slice(pieces, F.lit(1), rest.cast("int")), ""))
+    new = {"text": text}
+    if "n_chars" in columns:
+        new["n_chars"] = F.when(rest >= F.col("size"), F.col("doc.n_chars")).otherwise(F.length(text)).cast(
+            docs.schema["n_chars"].dataType)
     return (sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("taken", F.least(taken_words("id", seed), F.col("size") * max_epochs))
             .where(F.col("taken") > 0)
             .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
-            .select(*[text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in columns]))
+            .select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns)))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

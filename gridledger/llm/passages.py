@@ -249,22 +249,27 @@ def _cut(layout: bool):
                     kept.append(b" ".join([w for w, s in zip(words, stay.tolist()) if s]).decode())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                 pa.array(kept, pa.string())], [batch.schema.names[0], "n_words", "n_removed", "kept"])
+                 pa.array(kept, pa.string()), *batch.columns[3:]],
+                [batch.schema.names[0], "n_words", "n_removed", "kept", *batch.schema.names[3:]])
     return run
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", size: int = 35,
-                             layout: bool = True) -> DataFrame:
-    """Each document's id, ``n_words``, ``n_removed`` and the ``kept`` text.
+                             layout: bool = True, carry: bool = False) -> DataFrame:
+    """Each document's id, ``n_words``, ``n_removed`` and the ``kept`` text; with ``carry`` also
+    ``rest``, a struct of its other columns.
 
     With ``layout`` the white space between kept words stays as it was; without it they
     are joined by one space. Every occurrence of a repeated window is removed, and windows
     are judged on the input. A null text has no words (its kept text is null with
     ``layout``, else empty), and texts shorter than a window lose nothing. Repeated rows,
-    with the same or another id, repeat each other's windows. Other columns are ignored.
+    with the same or another id, repeat each other's windows.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_column), "text", F.xxhash64("text").alias("text_key"))
+    others = [f"`{c}`" for c in docs.columns if c not in (id_column, "text")] if carry else []
+    rest = [F.struct(*others).alias("rest")] if others else []
+    whole = docs.select(F.col(id_column), "text", F.xxhash64("text").alias("text_key"), *rest)
+    texts = whole.select(id_column, "text", "text_key")
     bitmap, bits = window_sketch(texts, size)
     sketch = spark.sparkContext.broadcast(bitmap)
     kind = f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}"
@@ -273,10 +278,22 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", size: i
              .mapInArrow(_confirm(size), f"{kind}, text_key long, at binary")
              .groupBy(F.col(id_column).alias("found_id"), F.col("text_key").alias("found_key"))
              .agg(F.collect_list("at").alias("found")))
-    return (texts.join(found, F.col(id_column).eqNullSafe(F.col("found_id"))
+    return (whole.join(found, F.col(id_column).eqNullSafe(F.col("found_id"))
                        & (F.col("text_key") == F.col("found_key")), "left")
-            .select(id_column, "text", "found")
-            .mapInArrow(_cut(layout), f"{kind}, n_words long, n_removed long, kept string"))
+            .select(id_column, "text", "found", *(["rest"] if others else []))
+            .mapInArrow(_cut(layout), f"{kind}, n_words long, n_removed long, kept string" + (
+                f", rest {whole.schema['rest'].dataType.simpleString()}" if others else "")))
+
+
+def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", size: int = 35) -> DataFrame:
+    """The documents, with all their columns, less the words of repeated windows. A document of
+    which no word is left goes; one that had none stays. ``n_chars`` follows the text."""
+    cut = remove_repeated_passages(docs, id_column, size, carry=True).where("n_removed = 0 or n_removed < n_words")
+    new = {id_column: F.col(id_column), "text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("rest.n_chars")).cast(
+            docs.schema["n_chars"].dataType)
+    return cut.select(*(new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -78,11 +78,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[edges[0]:edges[-1]], edges.astype(np.int64) - edges[0]
 
 
-def find_words(texts: pa.Array, fold: bool = False) -> Words:
-    """Split texts into words; ``fold`` lower-cases A-Z first."""
+def lines(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte spans of the lines of all texts, without their line feeds. A text ends its last line."""
+    ends = np.union1d(np.flatnonzero(data == 10), edges[1:])
+    if not len(ends):
+        return ends, ends
+    starts = np.concatenate([[0], ends[:-1] + (np.append(data, 0)[ends[:-1]] == 10)])
+    # a text may begin right after another's last byte, where no line feed stands between
+    return np.maximum(starts, edges[np.searchsorted(edges, ends, "left") - 1]), ends
+
+
+def find_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
+    """Split texts into words, after replacing every byte by its entry in ``table``, such as ``FOLD``."""
     data, edges = text_bytes(texts)
-    if fold:
-        data = FOLD[data]
+    if table is not None:
+        data = table[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~WHITE[data]
     cut = np.zeros(len(data) + 1, bool)
@@ -102,13 +112,13 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, one row at least."""
+           limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``limit`` bytes of text and at most ``rows`` rows, one at least."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         begin, total = 0, np.cumsum(size, dtype=np.int64)
         while begin < batch.num_rows:
             before = total[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(total, before + limit, "right")))
+            end = max(begin + 1, min(begin + rows, int(np.searchsorted(total, before + limit, "right"))))
             yield batch.slice(begin, end - begin)
             begin = end
