@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Piece ids of each document, with the digest of the text they decode to."""
-    return pieces.encode_and_check(docs)
+    return pieces.encode_documents(docs)
 
 
 STAGES = [

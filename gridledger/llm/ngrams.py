@@ -68,7 +68,7 @@ def weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices small enough for their counts to fit in a few megabytes."""
-    return tx.slices(batches, limit=tx.SLICE_BYTES // 2, rows=ROWS)
+    return tx.slices(batches, rows=ROWS)
 
 
 def inverse_frequencies(texts: DataFrame, count: Counter, width: int) -> np.ndarray:

@@ -17,22 +17,21 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from hashlib import sha256
 from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import text as tx
 from .tables import read
 
 SPACE = "▁"
 #: Stands for a literal U+2581 of a text while spaces are written as U+2581; no text can hold it.
 LITERAL = "\ud800"
 #: Distinct cuts remembered by a worker.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 #: Cuts up to this length fit in one window.
 SHORT = 64
 
@@ -173,60 +172,66 @@ def encode(text: str, vocabulary: Vocabulary) -> bytes:
     return b"".join(found)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id") -> DataFrame:
-    """``ids`` of every text, by document id. A null text has null ids, an empty one has none.
-    Repeated rows each get their row; other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def run(batches):
-        vocabulary = shared.value
-        for part in tx.slices(batches):
-            ids = [None if t is None else encode(t, vocabulary) for t in part.column("text").to_pylist()]
-            cuts = np.cumsum([0, *(len(x or b"") // 4 for x in ids)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32)),
-                                             mask=pa.array([x is None for x in ids]))
-            yield pa.RecordBatch.from_arrays([part.column(0), lists], [part.schema.names[0], "ids"])
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, "text").mapInArrow(run, f"`{id_column}` {kind}, ids array<int>")
-
-
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that ids write; bytes that form no character become U+FFFD."""
     return b"".join(map(vocabulary.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id") -> DataFrame:
-    """The ``text`` of every row's ``ids``, with the ids. Null ids have a null text, and ids out of range fail."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+def _map(frame: DataFrame, column: str, kinds: str, vocabulary: Vocabulary, work) -> DataFrame:
+    """``work`` on each value of a column: the id, then the columns of ``kinds``."""
+    shared = frame.sparkSession.sparkContext.broadcast(vocabulary)
+    id_column = frame.columns[0]
 
     def run(batches):
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
-                ids = part.column("ids")
-                flat, ends = ids.flatten().to_numpy(), np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy())
-                texts = [decode(x, shared.value) for x in np.split(flat, ends[:-1])]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), ids, pa.array(texts, pa.string(), mask=np.array(ids.is_null()))],
-                    [part.schema.names[0], "ids", "text"])
+                found = work(part.column(column), shared.value)
+                yield pa.RecordBatch.from_arrays([part.column(0), *found.values()], [part.schema.names[0], *found])
+
+    return frame.mapInArrow(run, f"`{id_column}` {frame.schema[id_column].dataType.simpleString()}, {kinds}")
+
 
-    kind = encoded.schema[id_column].dataType.simpleString()
-    return encoded.select(id_column, "ids").mapInArrow(run, f"`{id_column}` {kind}, ids array<int>, text string")
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> tuple[list[bytes | None], pa.Array]:
+    ids = [None if t is None else encode(t, vocabulary) for t in texts.to_pylist()]
+    cuts = np.cumsum([0, *(len(x or b"") // 4 for x in ids)]).astype(np.int32)
+    flat = np.frombuffer(b"".join(x or b"" for x in ids), np.int32)
+    return ids, pa.ListArray.from_arrays(pa.array(cuts), pa.array(flat), mask=pa.array([x is None for x in ids]))
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id") -> DataFrame:
+    """``ids`` of every text, by document id, and the digest ``decoded_sha256`` of what they decode to.
+
+    A null text has null ids and digest, an empty one no ids. Repeated rows each get their row;
+    other columns are ignored.
+    """
+    def work(texts, vocabulary):
+        raw, ids = _encoded(texts, vocabulary)
+        digests = [None if x is None else sha256(decode(np.frombuffer(x, np.int32), vocabulary).encode()).hexdigest()
+                   for x in raw]
+        return {"ids": ids, "decoded_sha256": pa.array(digests, pa.string())}
+    return _map(docs.select(id_column, "text"), "text", "ids array<int>, decoded_sha256 string", vocabulary, work)
+
+
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id") -> DataFrame:
+    """The ``text`` that every row's ``ids`` write, null for null ids. Ids out of range fail."""
+    def work(ids, vocabulary):
+        return {"text": pa.array([None if x is None else decode(np.array(x, np.int64), vocabulary)
+                                  for x in ids.to_pylist()], pa.string())}
+    return _map(encoded.select(id_column, "ids"), "ids", "text string", vocabulary, work)
 
 
-def encode_and_check(docs: DataFrame, model_path: str | None = None, id_column: str = "doc_id") -> DataFrame:
-    """``ids`` and ``n_ids`` of every document, and the digest ``decoded_sha256`` of what they decode to.
+def encode_documents(docs: DataFrame, model_path: str | None = None, id_column: str = "doc_id") -> DataFrame:
+    """``ids``, ``n_ids`` and ``decoded_sha256`` of every document.
 
     The model file is read on the driver, by default ``piece_bpe_32k.model`` in the folder
     ``TOKENIZER_DIR`` names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    vocabulary = load_vocabulary(path)
-    return decode_ids(encode_texts(docs, vocabulary, id_column), vocabulary, id_column).select(
-        id_column, "ids", F.size("ids").alias("n_ids"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    return encode_texts(docs, load_vocabulary(path), id_column).select(
+        id_column, "ids", F.size("ids").alias("n_ids"), "decoded_sha256")
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document as piece ids, with the digest of the text they decode to."""
-    return encode_and_check(read(spark, root, "documents"))
+    return encode_documents(read(spark, root, "documents"))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 WHITE = np.zeros(256, bool)
 WHITE[[32, *range(9, 14)]] = True
 FOLD = np.arange(256, dtype=np.uint8)
@@ -40,7 +40,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     """One hash for each span ``values[start:end]``, in time independent of the span lengths."""
     if len(_powers[0]) < len(values):
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(1 << max(16, len(values).bit_length()), base, np.uint64)
+            steps = np.full(1 << max(16, (len(values) - 1).bit_length()), base, np.uint64)
             steps[0] = 1
             _powers[k] = np.cumprod(steps, dtype=np.uint64)
     sums = np.zeros(len(values) + 1, np.uint64)

@@ -189,27 +189,43 @@ def _learn(texts: list[str], labels: np.ndarray):
     text. Windows of toxic texts with less evidence than clean ones show (their toxic words occur
     nowhere else) teach nothing and are left out.
     """
-    parts = [tokenize(pa.array([t])) for t in texts]
-    toxic, clean = (np.zeros((2, 1 << BITS), np.float32) for _ in range(2))
-    for tokens, label in zip(parts, labels):
-        for k, buckets in enumerate((tokens.word, tokens.run)):
-            (toxic if label else clean)[k][np.unique(buckets)] += 1
+    def parts():  # cut anew for each pass, as tokens take more memory than their texts
+        batch, done = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"]), 0
+        for part in tx.slices(iter([batch])):
+            tokens = tokenize(part.column("text"))
+            label = labels[done:done + part.num_rows]
+            done += part.num_rows
+            of_word = np.repeat(np.arange(part.num_rows), np.diff(tokens.first))
+            of_run = np.repeat(of_word, np.diff(np.append(tokens.cuts, len(tokens.run))))
+            yield tokens, label, ((tokens.word, of_word), (tokens.run, of_run))
+
+    seen = np.zeros((2, 2, 1 << BITS), np.float32)  # clean and toxic texts, by words and runs
+    for _, label, inputs in parts():
+        for k, (bucket, text) in enumerate(inputs):
+            pairs = np.unique(text << BITS | bucket)
+            for kind in (0, 1):
+                own = pairs[label[pairs >> BITS] == kind] & ((1 << BITS) - 1)
+                seen[kind, k] += np.bincount(own, minlength=1 << BITS)
+    clean, toxic = seen
     base = min(max(float(labels.mean()), 0.01), 0.99)
     inputs, lengths, target, strength = [], [], [], []
-    for tokens, label in zip(parts, labels):
-        _, begin, size = cut_windows(tokens.first)
+    for tokens, label, sources in parts():
+        text, begin, size = cut_windows(tokens.first)
         if not len(begin):
             continue
-        features = tokens.features(*(evidence(toxic[k][b] - label, clean[k][b] - (1 - label), base)
-                                     for k, b in enumerate((tokens.word, tokens.run))))
-        best = np.array([features[b:b + n, :2].sum(axis=1).max() for b, n in zip(begin, size)])
-        for k in np.argsort(-best, kind="stable")[:2]:
-            inputs.append(_gather(features, begin[k:k + 1], size[k:k + 1]))
-            lengths.append(size[k])
-            target.append(float(label))
-            strength.append(best[k])
-    inputs, lengths = np.concatenate(inputs, axis=1), np.array(lengths)
-    target, strength = np.array(target, np.float32), np.array(strength)
+        features = tokens.features(*(evidence(toxic[k][b] - label[of], clean[k][b] - (1 - label[of]), base)
+                                     for k, (b, of) in enumerate(sources)))
+        best = np.maximum.reduceat(np.append(features[:, 0] + features[:, 1], 0),
+                                   np.column_stack([begin, begin + size]).ravel())[::2]
+        order = np.lexsort((-best, text))
+        place = np.arange(len(order)) - np.searchsorted(text[order], text[order])
+        top = order[place < 2]
+        inputs.append(_gather(features, begin[top], size[top]))
+        lengths.append(size[top])
+        target.append(label[text[top]])
+        strength.append(best[top])
+    inputs, lengths = np.concatenate(inputs, axis=1), np.concatenate(lengths)
+    target, strength = np.concatenate(target).astype(np.float32), np.concatenate(strength)
     usual = np.quantile(strength[target == 0], 0.95) if (target == 0).any() else -np.inf
     use = (target == 0) | (strength > usual)
     net = train(inputs[:, use], lengths[use], target[use])
@@ -251,7 +267,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_i
     score = fit_toxicity(docs, labelled, id_column, label_column, sample)
 
     def run(batches):
-        for part in tx.slices(batches, limit=tx.SLICE_BYTES // 2):
+        for part in tx.slices(batches):
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(score(part.column("text")))],
                                              [part.schema.names[0], "score"])
 
@@ -264,7 +280,7 @@ def drop_toxic(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id",
     score = fit_toxicity(docs, labelled, id_column)
 
     def run(batches):
-        for part in tx.slices(batches, limit=tx.SLICE_BYTES // 2):
+        for part in tx.slices(batches):
             yield part.filter(pa.array(score(part.column("text")) < limit))
 
     return docs.mapInArrow(run, docs.schema)
