@@ -49,7 +49,6 @@ SOLAR_BAN_HEIGHT_M = 2.7432
 WIND_DISTANCE_EXCEPTIONS = ["water", "appalachian trail"]
 SOLAR_DISTANCE_EXCEPTIONS = ["sound", "density", "highways"]
 BAN_TYPES = ["total turbines", "banned"]
-NOT_DISTANCE_TYPES = ["height", "sound"]
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)"
 LINEAR_PATTERN = rf"^\s*({_NUM})\s*\+\s*({_NUM})\s*$"
@@ -135,7 +134,7 @@ def to_meters(value: Column, units: Column, energy: Column) -> Column:
 def ban_flags(energy: Column, rule_type: Column, units: Column, value: Column, meters: Column) -> Column:
     """Struct (is_ban, is_de_facto_ban) of one rule; unknown values never ban."""
     e, t, u = norm(energy), norm(rule_type), norm(units)
-    distance = (u != "dba") & ~t.isin(*NOT_DISTANCE_TYPES) & meters.isNotNull()
+    distance = (u != "dba") & meters.isNotNull()
     wind_far = (e == "wind") & distance & ~t.isin(*WIND_DISTANCE_EXCEPTIONS) & (meters >= WIND_BAN_DISTANCE_M)
     solar_far = (e == "solar") & distance & ~t.isin(*SOLAR_DISTANCE_EXCEPTIONS) & (meters >= SOLAR_BAN_DISTANCE_M)
     quiet = (u == "dba") & (value <= SOUND_BAN_DBA)

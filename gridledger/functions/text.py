@@ -78,7 +78,8 @@ def stable_id(*parts: Column) -> Column:
 
 
 def format_fixed(col: Column, decimals: int = 3) -> Column:
-    return F.format_string(f"%.{decimals}f", col)
+    """``col`` with a fixed number of decimals; null stays null."""
+    return F.when(col.isNotNull(), F.format_string(f"%.{decimals}f", col))
 
 
 def normalize_code(col: Column, width: int) -> Column:

@@ -72,7 +72,7 @@ def _probe_points(xs, ys):
 
 def relation(ax, ay, bx, by) -> str | None:
     """``touches``, ``overlaps``, ``contains`` (a contains b), ``within`` or
-    None when the polygons are disjoint."""
+    None when the polygons are disjoint. Equal polygons contain each other."""
     contact, proper = segments_relation(ax, ay, bx, by)
     apx, apy = _probe_points(ax, ay)
     bpx, bpy = _probe_points(bx, by)
@@ -80,6 +80,8 @@ def relation(ax, ay, bx, by) -> str | None:
     b_in_a = points_location(bpx, bpy, ax, ay)
     if not contact and not (a_in_b == 1).any() and not (b_in_a == 1).any():
         return None
+    if (a_in_b == 0).all() and (b_in_a == 0).all():  # each lies on the other's border: the same area
+        return "contains"
     interiors = proper or (a_in_b == 1).any() or (b_in_a == 1).any()
     if not interiors:
         return "touches"

@@ -84,7 +84,7 @@ def domain_violations(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> Dat
 
 def raise_on_failures(checks: DataFrame, passed: str = "passed", label: str = "check") -> None:
     """Fail when any check row did not pass (a small result, one row per check)."""
-    failed = checks.where(~F.col(passed)).select(label).limit(20).collect()
+    failed = checks.where(~F.col(passed)).select(label).collect()
     if failed:
         raise CheckFailed("checks failed: " + ", ".join(str(r[0]) for r in failed))
 

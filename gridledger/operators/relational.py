@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.session import materialize
+
 #: Largest number of rows hinted for broadcast. Larger sides are left to the
 #: planner (sort-merge join, or an adaptive broadcast if they turn out small).
 BROADCAST_MAX_ROWS = 2_000_000
@@ -97,10 +99,10 @@ def assign_sequential_ids(df: DataFrame, order: str, offset: int = 0, out: str =
 
     Range-partitions by the order column, numbers rows inside each range, and
     adds the cumulative count of the earlier ranges; no global single-task
-    window over the rows.
+    window over the rows. The ranges are sampled, so they are written once:
+    drawn twice they could differ, and ids would repeat.
     """
-    ranged = df.repartitionByRange(buckets, order)
-    with_part = ranged.withColumn("_p", F.spark_partition_id())
+    with_part = materialize(df.repartitionByRange(buckets, order).withColumn("_p", F.spark_partition_id()))
     w = Window.partitionBy("_p").orderBy(order)
     numbered = with_part.withColumn("_i", F.row_number().over(w))
     sizes = with_part.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
@@ -125,10 +127,11 @@ def share_of_total(df: DataFrame, keys: Sequence[str], measure: str, out: str =
 def allocate_by_share(assets: DataFrame, owners: DataFrame, key: str, owner: str, share: str,
                       measures: Sequence[str]) -> DataFrame:
     """One row per asset and owner with measures scaled by the owner's share;
-    an asset without owner rows is held wholly (owner null, share 1)."""
-    j = assets.join(owners.select(key, owner, share), key, "left")
-    s = F.coalesce(F.col(share), F.lit(1.0))
-    return j.withColumns({share: s, **{m: F.col(m) * s for m in measures}})
+    an asset without owner rows is held wholly (owner null, share 1). An owner
+    whose share is unknown gets null measures."""
+    j = assets.join(owners.select(key, owner, share, F.lit(True).alias("_owned")), key, "left")
+    s = F.when(F.col("_owned"), F.col(share)).otherwise(1.0)
+    return j.withColumns({share: s, **{m: F.col(m) * s for m in measures}}).drop("_owned")
 
 
 class CardinalityError(RuntimeError):

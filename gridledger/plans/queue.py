@@ -24,7 +24,7 @@ from gridledger.functions.dates import (DAY_ZERO_EPOCHS, day_offset, null_placeh
 from gridledger.functions.emissions import proposed_co2e_tonnes
 from gridledger.functions.text import poi_token_key, trim_all
 from gridledger.operators import places, relational, reshape
-from gridledger.session import materialize
+from gridledger.session import materialize, report_rows
 from gridledger.sources.tables import read_table
 
 DATE_COLUMNS = ["queue_date", "proposed_completion_date", "actual_completion_date", "withdrawn_date"]
@@ -605,8 +605,9 @@ def build_projects_wide(long: DataFrame) -> tuple[DataFrame, DataFrame]:
     the slots are read by position. A project holds a handful of resources
     and counties, so the arrays stay small; no join is needed.
     """
-    storage = F.col("resource") == "Battery Storage"
-    gen_item = F.when(~storage, F.struct(F.col("capacity_mw").isNull().alias("_null_mw"),
+    storage = F.coalesce(F.col("resource") == "Battery Storage", F.lit(False))
+    filled = F.col("resource").isNotNull() | F.col("capacity_mw").isNotNull()
+    gen_item = F.when(~storage & filled, F.struct(F.col("capacity_mw").isNull().alias("_null_mw"),
                                          (-F.col("capacity_mw")).alias("_neg_mw"),
                                          F.col("resource").alias("resource"),
                                          F.col("capacity_mw").alias("capacity_mw")))
@@ -617,12 +618,12 @@ def build_projects_wide(long: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sort_array(F.collect_set("county_id_fips")).alias("_cty"))
     known = F.filter(F.col("_store"), lambda x: x["mw"].isNotNull())
     storage_mw = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x["mw"]))
-    wide = g.select(
+    wide = materialize(g.select(
         "project_id",
         *[F.get(F.col("_gen"), i)[c].alias(f"{c}_{i + 1}") for i in (0, 1) for c in ("resource", "capacity_mw")],
         storage_mw.alias("storage_mw"),
         *[F.get(F.col("_cty"), i).alias(f"county_id_fips_{i + 1}") for i in (0, 1)],
-        F.size("_gen").alias("n_gen"), F.size("_cty").alias("n_cty"))
+        F.size("_gen").alias("n_gen"), F.size("_cty").alias("n_cty")))
     too_many = (F.col("n_gen") > 2) | (F.col("n_cty") > 2)
     overflow = wide.where(too_many).select(
         "project_id", F.when(F.col("n_gen") > 0, F.col("n_gen")).alias("n_generation_slots"),
@@ -634,8 +635,10 @@ def build_projects_wide(long: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def queue_projects_wide(spark: SparkSession, root: str) -> DataFrame:
-    """One row per queue project with generation, storage and county slots."""
-    wide, _ = build_projects_wide(build_long(QueueWarehouse.load(spark, root)))
+    """One row per queue project with generation, storage and county slots. Projects that
+    need a third slot are written to a table of their own, which a warning names."""
+    wide, overflow = build_projects_wide(build_long(QueueWarehouse.load(spark, root)))
+    report_rows(overflow, "projects need a third slot")
     return wide
 
 

@@ -14,9 +14,8 @@ from gridledger.sources.tables import read_table
 
 def release_root(spark: SparkSession) -> str:
     """Releases live beside the shared checkpoint folder of the cluster
-    (``spark.checkpoint.dir``), or under the warehouse folder when unset."""
-    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    return checkpoint_dir(spark, fallback.replace("file:", "")).rstrip("/") + "/releases"
+    (``spark.checkpoint.dir``)."""
+    return checkpoint_dir(spark).rstrip("/") + "/releases"
 
 
 def build_and_publish(spark: SparkSession, root: str, out_root: str, target: str = "dev",

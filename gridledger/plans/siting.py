@@ -63,8 +63,11 @@ def sound_limit_distance(spark: SparkSession, root: str) -> DataFrame:
                     R.sound_distance(F.col("limit_dba"), R.source_level(F.col("energy_type"))).alias("meters"))
 
 
-def build_classified(rules: DataFrame) -> DataFrame:
+def build_classified(rules: DataFrame, setbacks: bool = False) -> DataFrame:
+    """Standardized rules with ban flags; ``setbacks`` first evaluates 'A + b' distances."""
     s = build_standardized(rules)
+    if setbacks:
+        s = s.withColumn("meters", F.coalesce("meters", R.linear_setback(F.col("raw_value"), F.col("raw_units"))))
     flags = R.ban_flags(F.col("energy_type"), F.col("raw_ordinance_type"), F.col("raw_units"),
                         F.col("value"), F.col("meters"))
     return s.withColumn("_f", flags).select("*", "_f.is_ban", "_f.is_de_facto_ban").drop("_f")
@@ -101,8 +104,7 @@ def siting_rules_load(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse siting rules: canonical energy, type and units, county codes,
     the worst-case value and meters ('A + b' setbacks evaluated), and ban flags."""
     rules = _rules(spark, root)
-    c = build_classified(rules)
-    meters = F.coalesce(F.col("meters"), R.linear_setback(F.col("raw_value"), F.col("raw_units")))
+    c = build_classified(rules, setbacks=True)
     located = places.attach_resolved(c, read_table(spark, root, "place_gazetteer"),
                                      "raw_state_name", "raw_county_name")
     return located.select(
@@ -110,7 +112,7 @@ def siting_rules_load(spark: SparkSession, root: str) -> DataFrame:
         R.norm(F.col("energy_type")).alias("energy_type"),
         R.norm(F.col("raw_ordinance_type")).alias("ordinance_type"),
         R.norm(F.col("raw_units")).alias("units"),
-        "raw_value", "value", meters.alias("meters"), "year_enacted",
+        "raw_value", "value", "meters", "year_enacted",
         trim_all(F.col("raw_comment")).alias("comment"), "is_ban", "is_de_facto_ban")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridledger.functions import text as T
 from gridledger.functions.text import first_of_multivalue, stable_id, trim_all
 from gridledger.operators import places, quality, relational, spatial, temporal
+from gridledger.session import report_rows
 from gridledger.sources.tables import read_table
 
 ID_PARTS = ["ProjectName", "PhaseName", "PhaseType", "MW_Total_Capacity", "States", "Counties"]
@@ -238,8 +239,10 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_prefer_new_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The newest release plus older projects no longer listed."""
-    out, _ = build_union_prefer_new(_snapshots(spark, root))
+    """The newest release plus older projects no longer listed. Those among them that should
+    still be active are written to a table of their own, which a warning names."""
+    out, violations = build_union_prefer_new(_snapshots(spark, root))
+    report_rows(violations, "active projects are missing from the newest release")
     return out
 
 

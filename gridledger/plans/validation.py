@@ -88,5 +88,7 @@ def write_warehouse(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def warehouse_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Checks over the warehouse tables built from ``root``, once written."""
-    return validate_warehouse(write_warehouse(build_warehouse(spark, root)))
+    """Checks over the warehouse tables built from ``root``, once written. Any failed check fails the run."""
+    checks = materialize(validate_warehouse(write_warehouse(build_warehouse(spark, root))))
+    quality.raise_on_failures(checks)
+    return checks

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import re
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime broadcast of
 #: small sides, skew-join splitting, partition coalescing), UTC wall clock so
@@ -43,37 +46,33 @@ def build_session(master: str | None = None, app_name: str = "gridledger",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the folder must be shared storage that survives executor
-    loss, so it is read from the session. ``fallback`` is used only when the
-    setting is absent (local tests); it is then recorded on the session.
+    On a cluster it must be storage that all executors share and that survives
+    their loss, so an unset folder is an error there. A session that runs in one
+    process may leave it unset and uses a folder under its warehouse.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, falling back to a folder under the
-    session's warehouse directory when ``spark.checkpoint.dir`` is unset."""
-    fallback = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "").rstrip("/") + "/_checkpoints"
-    return checkpoint_dir(spark, fallback)
-
-
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and
     continue from the written copy: one job computes it, a lost executor
     does not recompute the upstream plan, and downstream plans stay small."""
-    import uuid
-    path = ensure_checkpoint_dir(df.sparkSession).rstrip("/") + "/tables/" + uuid.uuid4().hex
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def report_rows(df: DataFrame, what: str) -> None:
+    """Write rows that a job leaves out or doubts to a table of their own, and warn of them."""
+    kept = materialize(df)
+    n = kept.count()
+    if n:
+        logging.getLogger("gridledger").warning("%d %s: see %s", n, what, os.path.dirname(kept.inputFiles()[0]))

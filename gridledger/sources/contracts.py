@@ -24,7 +24,8 @@ class TableContract:
 
 def floor_to_millis(ts: Column) -> Column:
     """Floor a zone-less timestamp to milliseconds without a zone change."""
-    return F.date_trunc("millisecond", ts).cast("timestamp_ntz")
+    surplus = F.extract(F.lit("SECOND"), ts) % F.lit("0.001").cast("decimal(8,6)")
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), surplus)
 
 
 def conform(df: DataFrame, contract: TableContract) -> DataFrame:

@@ -8,10 +8,9 @@ from gridledger.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="gridledger-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="gridledger-tests", shuffle_partitions=4,
+                            extra_conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="gridledger-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridledger-ckpt-"))
     yield session
 
 
