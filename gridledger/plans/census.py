@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.functions import records
 from gridledger.operators import geometry
 from gridledger.sources.tables import read_table
 
@@ -46,6 +47,13 @@ def state_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     return build_state_dimension(read_table(spark, root, "place_gazetteer"))
 
 
+def geocoded_localities(spark: SparkSession, root: str) -> DataFrame:
+    """Name, type and county of each locality that the stored geocoder answers name."""
+    answers = read_table(spark, root, "source_answers").where("source = 'geocoder'")
+    return records.flatten_geocode_results(answers.select(
+        "answer_id", "request", F.get_json_object("answer", "$.response").alias("response")))
+
+
 def polygon_join(spark: SparkSession, root: str, shrink: float | None = None) -> DataFrame:
     """Pairs of counties whose polygons intersect, with the relation:
     ``touches`` (boundaries only), ``overlaps``, ``contains`` or ``within``.

@@ -8,11 +8,13 @@ race_id, is_primary, is_runoff, seats, frequency, county_id_fips``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.text import normalize_code
-from gridledger.operators import relational, reshape
+from gridledger.operators import places, relational, reshape
+from gridledger.plans.release import store_tables
+from gridledger.sources.tables import read_table
 
 #: Entity tables: (key columns, attribute columns); a table without
 #: attributes is a link table.
@@ -26,6 +28,9 @@ ELECTION_ENTITIES = {
 #: Position names that are county commission seats.
 COMMISSION_PATTERN = r"(?i)county (commission|board of (supervisors|commissioners))"
 
+#: Normalized positions that are county commissions and their like.
+COMMISSION_POSITIONS = [910, 912]
+
 ELECTION_KINDS = ["general", "primary", "runoff"]
 
 
@@ -40,10 +45,11 @@ def build_election_entities(races: DataFrame) -> dict[str, DataFrame]:
     return reshape.normalize_entities(flat, ELECTION_ENTITIES, latest="election_day")
 
 
-def build_next_county_elections(races: DataFrame, as_of: str) -> DataFrame:
+def build_next_county_elections(races: DataFrame, as_of: str, commission: Column | None = None) -> DataFrame:
     """Per county, the earliest general, primary and run-off county
     commission election on or after ``as_of``: its date, seats up, number
     of races and the most common term length (ties to the shorter).
+    ``commission`` tells commission races; without it their position names do.
 
     Seats and races are summed per county and election day first (partial
     aggregates), so a county with many races never gathers them in one row.
@@ -51,7 +57,9 @@ def build_next_county_elections(races: DataFrame, as_of: str) -> DataFrame:
     kind = (F.when(F.coalesce(F.col("is_runoff").cast("boolean"), F.lit(False)), "runoff")
             .when(F.coalesce(F.col("is_primary").cast("boolean"), F.lit(False)), "primary")
             .otherwise("general"))
-    rows = (races.where(F.col("position_name").rlike(COMMISSION_PATTERN)
+    if commission is None:
+        commission = F.col("position_name").rlike(COMMISSION_PATTERN)
+    rows = (races.where(commission
                         & (F.col("election_day") >= F.lit(as_of).cast("date")))
             .select(normalize_code(F.col("county_id_fips"), 5).alias("county_id_fips"),
                     F.col("election_day").cast("date").alias("election_day"), kind.alias("kind"),
@@ -68,3 +76,27 @@ def build_next_county_elections(races: DataFrame, as_of: str) -> DataFrame:
     return wide.select("county_id_fips", *[F.col(f"{k}.{f}").alias(f"next_{k}_{f}")
                                             for k in ELECTION_KINDS
                                             for f in ("election_day", "seats", "n_races", "frequency")])
+
+
+def load_races(spark: SparkSession, root: str) -> DataFrame:
+    """One row per race and county that it covers, with the county's code."""
+    races = read_table(spark, root, "election_races").withColumn("raw_county", F.explode_outer(F.array_distinct("counties")))
+    coded = places.attach_fips(races, read_table(spark, root, "place_gazetteer"), "raw_state", "raw_county")
+    return coded.withColumnRenamed("number_of_seats", "seats").drop("counties", "raw_county")
+
+
+def election_entities_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write elections, positions, races and the counties of positions; returns the rows of each."""
+    return store_tables(spark, build_election_entities(load_races(spark, root)))
+
+
+def next_county_elections(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The next general, primary and run-off commission election of each county.
+
+    ``as_of`` is a date; without it, elections of the table's last twelve months count as next.
+    """
+    if as_of is None:
+        last = F.add_months(F.max(F.col("election_day").cast("date")), -12).cast("string")
+        as_of = read_table(spark, root, "election_races").agg(last.alias("day")).first().day
+    return build_next_county_elections(load_races(spark, root), as_of,
+                                       F.col("normalized_position_id").isin(*COMMISSION_POSITIONS))

@@ -11,10 +11,13 @@ air_construction_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.text import normalize_code, parent_code, trim_all
+from gridledger.operators import places
+from gridledger.plans.release import store_tables
+from gridledger.sources.tables import read_table
 
 #: Short tons to metric tonnes, and the share of permitted emissions
 #: expected in practice (a 15 percent utilization haircut).
@@ -87,7 +90,8 @@ def build_proposed_infrastructure(tables: dict[str, DataFrame]) -> DataFrame:
     one_permit = tables["project_permit_association"].groupBy("project_id").agg(
         F.max("air_construction_id").alias("air_construction_id"))
     fac = tables["facilities"].select(
-        "facility_id", "facility_name", "county_id_fips", "state_id_fips", "latitude", "longitude",
+        "facility_id", "facility_name", "county_id_fips", "state_id_fips",
+        *[c for c in ("latitude", "longitude") if c in tables["facilities"].columns],
         F.concat_ws(", ", "raw_street_address", "raw_city", "raw_zip_code").alias("raw_street_address"))
     permits = tables["air_construction_permits"].select(
         "air_construction_id", F.col("description_or_purpose").alias("permit_description"))
@@ -102,3 +106,42 @@ def infrastructure_emitters(proposed: DataFrame) -> DataFrame:
             .agg(F.min("county_id_fips").alias("county_id_fips"),
                  F.min("state_id_fips").alias("state_id_fips"),
                  F.sum("co2e_tonnes_per_year").alias("co2e_tonnes_per_year")))
+
+
+#: Permitted emissions as the stored records name them.
+STORED_POLLUTANTS = {
+    "co2e_tpy": "greenhouse_gases_co2e_tpy",
+    "voc_tpy": "volatile_organic_compounds_voc_tpy",
+    "so2_tpy": "sulfur_dioxide_so2_tpy",
+    "nox_tpy": "nitrogen_oxides_nox_tpy",
+    "co_tpy": "carbon_monoxide_co_tpy",
+    "pm2_5_tpy": "particulate_matter_pm2_5_tpy",
+}
+
+
+def load_fossil_infrastructure(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The infrastructure tables from the raw records under ``root``."""
+    raw = read_table(spark, root, "fossil_infrastructure")
+    sites = raw.where("kind = 'facility'").select(
+        F.col("record_id").alias("facility_id"), "facility_name", trim_all(F.col("raw_state")).alias("raw_state_name"),
+        trim_all(F.col("raw_county")).alias("raw_county_name"), "raw_street_address", "raw_city", "raw_zip_code")
+    facilities = places.attach_resolved(sites, read_table(spark, root, "place_gazetteer"))
+    projects = raw.where("kind = 'project'").select(
+        F.col("record_id").alias("project_id"), "project_name", "operating_status", "raw_industry_sector",
+        *[F.col(c).alias(name) for c, name in STORED_POLLUTANTS.items()])
+    permits = raw.where("kind = 'permit'").select(
+        F.col("record_id").alias("air_construction_id"), F.col("permit_description").alias("description_or_purpose"),
+        "raw_permit_status", "modified_at")
+    return build_fossil_infrastructure(
+        facilities, projects, permits, raw.where("kind = 'facility_link'").select("facility_id", "project_id"),
+        raw.where("kind = 'permit_link'").select("project_id", "air_construction_id"))
+
+
+def fossil_infrastructure_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write facilities, projects, permits and their sound links; returns the rows of each."""
+    return store_tables(spark, load_fossil_infrastructure(spark, root))
+
+
+def proposed_infrastructure_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed projects with pollutant tonnes, one facility and one permit each."""
+    return build_proposed_infrastructure(load_fossil_infrastructure(spark, root))

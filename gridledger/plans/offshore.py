@@ -10,13 +10,15 @@ why_of_interest``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions import vocab
 from gridledger.functions.text import trim_all
 from gridledger.operators import places, quality, relational, reshape
 from gridledger.plans import queue
+from gridledger.plans.release import store_tables
+from gridledger.sources.tables import read_table
 
 #: Queue status of each construction status; a missing status counts as
 #: ``TBD``. Offshore keeps ``completed`` where queues say ``operational``.
@@ -37,15 +39,22 @@ LINK_COLUMNS = {"cable_landing_ids": "offshore_wind_cable_landing_association",
                 "port_ids": "offshore_wind_port_association",
                 "staging_ids": "offshore_wind_staging_association"}
 
+#: Link table of each way in which a project uses a location.
+LINK_ROLES = {"cable": "offshore_wind_cable_landing_association",
+              "port": "offshore_wind_port_association",
+              "staging": "offshore_wind_staging_association"}
+
 OFFSHORE_RESOURCE = "Offshore Wind"
 
 
-def build_offshore_wind(projects: DataFrame, locations: DataFrame, gazetteer: DataFrame) -> dict[str, DataFrame]:
+def build_offshore_wind(projects: DataFrame, locations: DataFrame, gazetteer: DataFrame,
+                        link_rows: DataFrame | None = None) -> dict[str, DataFrame]:
     """Projects, resolved locations and the three link tables.
 
     An unmapped construction status fails the job. Locations resolve by
     county name, and by city where the county gives no county code. Link
-    rows come from the delimited id lists (null lists give no links);
+    rows come from ``link_rows`` (``project_id, location_id, role``) if given,
+    else from the delimited id lists (null lists give no links);
     ``checks`` counts links to unknown locations.
     """
     status = F.coalesce(trim_all(F.col("construction_status")), F.lit("TBD"))
@@ -71,7 +80,9 @@ def build_offshore_wind(projects: DataFrame, locations: DataFrame, gazetteer: Da
         "location_id", "raw_state_name", "raw_county_name", "raw_city_name", "why_of_interest",
         *[F.when(use_city, F.col(f"_city_{k}")).otherwise(F.col(k)).alias(k) for k in places.RESOLVED_COLUMNS])
     links = {}
-    for col, table in LINK_COLUMNS.items():
+    for role, table in LINK_ROLES.items() if link_rows is not None else ():
+        links[table] = link_rows.where(F.col("role") == role).select("project_id", "location_id").distinct()
+    for col, table in LINK_COLUMNS.items() if link_rows is None else ():
         exploded = reshape.explode_links(projects, "project_id", col, "location_id", r"[,;]")
         links[table] = exploded.select("project_id", F.col("location_id").try_cast("long").alias("location_id"))
     known = locations_out.select(F.col("location_id").cast("long").alias("location_id"))
@@ -121,3 +132,31 @@ def build_offshore_county_exposure(tables: dict[str, DataFrame]) -> DataFrame:
                F.array_join(F.sort_array(F.collect_set("why_of_interest")), ",")).alias("offshore_wind_interest_type"))
     return (interest.join(ports, "county_id_fips", "left").where(F.col("county_id_fips").isNotNull())
             .select("county_id_fips", "offshore_wind_capacity_mw_via_ports", "offshore_wind_interest_type"))
+
+
+def load_offshore_wind(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The offshore tables from the raw records under ``root``."""
+    raw = read_table(spark, root, "offshore_wind")
+    projects = raw.where("kind = 'project'").select(
+        F.col("record_id").alias("project_id"), "name", "developer", "capacity_mw", "proposed_completion_year",
+        "construction_status")
+    locations = raw.where("kind = 'location'").select(
+        F.col("record_id").alias("location_id"), "raw_city", "raw_county", F.col("raw_state_abbrev").alias("raw_state"),
+        "why_of_interest")
+    links = raw.where("kind = 'link'").select("project_id", "location_id", "role")
+    return build_offshore_wind(projects, locations, read_table(spark, root, "place_gazetteer"), links)
+
+
+def offshore_wind_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the offshore projects, locations and link tables; returns the rows of each."""
+    return store_tables(spark, load_offshore_wind(spark, root))
+
+
+def offshore_as_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Offshore projects in the queue layout, shared among their cable landings."""
+    return build_offshore_as_queue(load_offshore_wind(spark, root), read_table(spark, root, "place_gazetteer"))
+
+
+def offshore_county_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Offshore megawatts at every port county, with each county's interest types."""
+    return build_offshore_county_exposure(load_offshore_wind(spark, root))

@@ -3,12 +3,15 @@ reading dataset versions back."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.operators.quality import raise_on_failures
 from gridledger.session import checkpoint_dir
 from gridledger.sources import release as R
+from gridledger.sources.files import write_tables
 from gridledger.sources.tables import read_table
 
 
@@ -18,6 +21,15 @@ def release_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/releases"
 
 
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write the tables of one load, in the order given, into a folder of their own
+    and return the number of rows that each written table holds."""
+    paths = write_tables(tables, f"{release_root(spark)}/loads/{R.new_version()}")
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+              for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def build_and_publish(spark: SparkSession, root: str, out_root: str, target: str = "dev",
                       version: str | None = None) -> DataFrame:
     """Build the warehouse and marts from the raw tables under ``root``,

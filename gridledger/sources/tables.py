@@ -63,8 +63,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table under ``root`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one raw table under ``root`` with its declared schema, or with the stored one if none is declared."""
+    reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
