@@ -8,6 +8,7 @@ overlapping windows of a text are scored, and the highest one decides.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -235,10 +236,15 @@ def _learn(texts: list[str], labels: np.ndarray):
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id", label_column: str = "toxic",
                  sample: int = SAMPLE):
     """A scorer of text columns, learned from ``sample`` of the labels (0 or 1) in ``labelled``."""
-    rows = sorted(labelled_sample(docs, labelled, id_column, label_column, sample).collect(),
-                  key=lambda r: (str(r[0]), r.text))
-    usable = [r for r in rows if len(tokenize(pa.array([r.text])).word)]
-    model = _learn([r.text for r in usable], np.array([int(r.label) for r in usable])) if usable else None
+    def learn(batches):  # in a task, as the driver's memory is small
+        rows = sorted((str(r[id_column]), r["text"], int(r["label"])) for batch in batches for r in batch.to_pylist())
+        usable = [r for r in rows if len(tokenize(pa.array([r[1]])).word)]
+        model = _learn([r[1] for r in usable], np.array([r[2] for r in usable])) if usable else None
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    rows = labelled_sample(docs, labelled, id_column, label_column, sample)
+    learned = rows.repartition(1).mapInArrow(learn, "model binary").first()
+    model = pickle.loads(learned.model) if learned else None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> np.ndarray:
