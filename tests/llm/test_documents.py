@@ -72,6 +72,20 @@ def test_near_duplicates(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_among_many_that_share_a_passage(spark):
+    rng = random.Random(4)
+    passage, texts = [f"p{k}" for k in range(100)], []
+    for _ in range(500):
+        own = [f"o{rng.randrange(10**6)}" for _ in range(60)]
+        near = list(own)
+        for at in (10, 30, 50):
+            near[at] = f"n{rng.randrange(10**6)}"
+        texts += [" ".join(own + passage), " ".join(near + passage)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {k: k - k % 2 for k in range(1000)}
+
+
 def test_components_follow_long_paths(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = components.connect(spark.createDataFrame(links, "a long, b long")).collect()
