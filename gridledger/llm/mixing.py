@@ -16,6 +16,8 @@ from gridledger.session import materialize
 
 from .tables import read
 
+#: Leading bits of the draws by which words are summed to find where a source's last document is cut.
+LEADING_BITS = 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -43,39 +45,72 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max
                     F.least(cap.cast("double"), F.max("level").over(total) * F.col("weight")).alias("target")))
 
 
-def taken_words(id_column: str, seed: int) -> Column:
-    """Words to take of a document: its share of the target, rounded up or down by a seeded draw.
+def _draw(id_column: str, seed: int) -> Column:
+    """A document's place in the seeded order of its source. Only repeated rows share one."""
+    return F.xxhash64(F.lit(seed), F.col(id_column), "text")
 
-    Rounding is right on average, so a source's sum stays within about the square root of its
-    number of documents, and no document exceeds the cap.
+
+def _shares(sized: DataFrame, weights: tuple[float, ...], max_epochs: int) -> DataFrame:
+    """Per source: how often all its documents are taken whole (``whole``), and the draw (``cut``) up
+    to which they are taken once more. At the cut itself, ``rest`` of ``tied`` words are taken.
+
+    Words are summed by the draws' leading bits first, and only documents with the same leading
+    bits as the cut are put in order. One row per source is the result.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share = F.when(F.col("source_size") > 0, F.col("size") * (F.col("target") / F.col("source_size"))).otherwise(0.0)
-    return F.floor(share + draw).cast("long")
+    targets = (source_targets(sized, weights, max_epochs).withColumnRenamed("source", "of")
+               .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size")))
+                           .otherwise(0).cast("long"))
+               .withColumn("more", F.round("target").cast("long") - F.col("whole") * F.col("source_size")))
+    targets = materialize(targets)
+    lead = F.shiftright("draw", 64 - LEADING_BITS)
+
+    def crossing(sums: DataFrame, order: str, more: str) -> DataFrame:
+        """The row of each source at which the sum of ``words`` passes ``more``, and what is left for it."""
+        upto = F.sum("words").over(Window.partitionBy("source").orderBy(order))
+        return (sums.withColumn("upto", upto).withColumn("rest", F.col(more) - F.col("upto") + F.col("words"))
+                .where((F.col("rest") >= 0) & (F.col("upto") > F.col(more))))
+
+    sums = sized.groupBy("source", lead.alias("lead")).agg(F.sum("size").alias("words"))
+    leads = crossing(sums.join(targets.select("of", "more"), F.col("source").eqNullSafe(F.col("of"))), "lead", "more")
+    leads = leads.select(F.col("source").alias("in"), F.col("lead").alias("at"), F.col("rest").alias("left"))
+    near = (sized.join(F.broadcast(leads), F.col("source").eqNullSafe(F.col("in")) & (lead == F.col("at")))
+            .groupBy("source", "draw", "left").agg(F.sum("size").alias("words")))
+    cuts = crossing(near, "draw", "left").select(
+        F.col("source").alias("in"), F.col("draw").alias("cut"), "rest", F.col("words").alias("tied"))
+    return materialize(targets.join(cuts, F.col("of").eqNullSafe(F.col("in")), "left").drop("in", "more"))
+
+
+def _taken() -> Column:
+    """Words to take of a document, from its size and draw and its source's shares."""
+    again = (F.when(F.col("draw") < F.col("cut"), F.col("size"))
+             .when(F.col("draw") == F.col("cut"), F.expr("size * rest div tied")).otherwise(0))
+    return (F.col("whole") * F.col("size") + again).cast("long")
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", weights: tuple[float, ...] = (5, 2, 1),
                 max_epochs: int = 3, seed: int = 17) -> DataFrame:
     """``size``, ``source_size``, ``target`` and ``taken`` words of every document, by its id.
 
-    A null or empty text has size 0 and is taken 0 times; a null source is a source of its own.
-    Repeated rows each count. An empty table gives an empty result.
+    Documents are taken whole, as often as their source's target holds the source. What then
+    remains of the target is filled with whole documents in a seeded order, of which the last
+    is cut. A null or empty text has size 0 and is taken 0 times; a null source is a source of
+    its own. Repeated rows each count. An empty table gives an empty result.
     """
-    sized = materialize(docs.select(id_column, "source", word_count("text").alias("size")))
-    targets = source_targets(sized, weights, max_epochs).withColumnRenamed("source", "of")
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
-            .select(id_column, "size", "source_size", "target",
-                    F.least(taken_words(id_column, seed), F.col("size") * max_epochs).alias("taken")))
+    sized = materialize(docs.select(id_column, "source", word_count("text").alias("size"),
+                                    _draw(id_column, seed).alias("draw")))
+    shares = _shares(sized.select("source", "size", "draw"), weights, max_epochs)
+    return (sized.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("of")))
+            .select(id_column, "size", "source_size", "target", _taken().alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", weights: tuple[float, ...] = (5, 2, 1),
                     max_epochs: int = 3, seed: int = 17) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: each document whole as often as it is taken
-    whole, then once more cut after the words that remain. Documents of which nothing is taken go."""
+    """The mix itself, with the columns of ``docs``: each document as often as it is taken whole, and
+    the last one of a source cut after the words that remain. Documents of which nothing is taken go."""
     columns = docs.columns
-    sized = docs.select(F.struct(*columns).alias("doc"), F.col(id_column).alias("id"), "source",
-                        word_count("text").alias("size"))
-    targets = source_targets(materialize(sized.select("source", "size")), weights, max_epochs)
+    sized = docs.select(F.struct(*columns).alias("doc"), "source", word_count("text").alias("size"),
+                        _draw(id_column, seed).alias("draw"))
+    shares = _shares(materialize(sized.select("source", "size", "draw")), weights, max_epochs)
     pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     rest = F.col("taken") - (F.col("turn") - 1) * F.col("size")
     text = F.when(rest >= F.col("size"), F.col("doc.text")).otherwise(
@@ -84,8 +119,8 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", weights: tuple[f
     if "n_chars" in columns:
         new["n_chars"] = F.when(rest >= F.col("size"), F.col("doc.n_chars")).otherwise(F.length(text)).cast(
             docs.schema["n_chars"].dataType)
-    return (sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("taken", F.least(taken_words("id", seed), F.col("size") * max_epochs))
+    return (sized.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("taken", _taken())
             .where(F.col("taken") > 0)
             .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
             .select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns)))

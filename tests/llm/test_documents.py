@@ -124,6 +124,17 @@ def test_mixing_fills_up_to_the_caps(spark):
     assert {r.doc_id: r.n for r in mixed} == {r.doc_id: r.taken for r in got if r.taken}
 
 
+def test_mixing_takes_documents_whole(spark):
+    rows = [(k, "w " * (20 + k % 60), "abc"[k % 3]) for k in range(300)]
+    got = mixing.mix_sources(spark.createDataFrame([*rows, rows[8]], "doc_id long, text string, source string")).collect()
+    source = {k: s for k, _, s in rows}
+    for name in "abc":
+        own = [r for r in got if source[r.doc_id] == name]
+        assert len({r.doc_id for r in own if r.taken % r.size}) <= 1
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 2
+        assert len({r.taken // r.size for r in own}) <= 2
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(3)
     heart = rng.normal(size=(12, 24))
