@@ -86,6 +86,16 @@ def test_near_duplicates_among_many_that_share_a_passage(spark):
     assert got == {k: k - k % 2 for k in range(1000)}
 
 
+def test_repeated_rows_stay_once_through_two_stages(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(50)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (None, texts[2] + " end"),
+            (3, texts[3]), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = passages.without_repeated_passages(near_duplicates.first_of_each_group(docs)).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, docs.where(
+        "text is null or text not like '%end'").distinct().collect()))
+
+
 def test_components_follow_long_paths(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = components.connect(spark.createDataFrame(links, "a long, b long")).collect()
