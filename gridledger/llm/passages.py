@@ -10,7 +10,8 @@ that starts anywhere else too is removed. Three steps find those windows:
 2. Only windows estimated to repeat are shuffled, by anchor, and grouped exactly by
    a 128-bit hash of their words. A task first folds the repeats it sees itself, so a
    passage found in a third of the corpus arrives once per slice of text, not once per
-   copy.
+   copy. Windows around a frequent phrase share its anchor but differ, so those of frequent
+   anchors are spread over many tasks by their own hash, which equal windows share.
 3. The covered word ranges go back to their documents.
 """
 
@@ -30,6 +31,10 @@ GRAM = 8
 #: The merged sketch has at most 2 rows of 2**30 bits, 256 MB; a fuller one only lets more windows through to step 2.
 SKETCH_BITS = (16, 30)
 SHARDS = 7
+#: An anchor that slices report so often is frequent. Each reports it twice at most.
+OFTEN = 255
+#: Parts that the windows of a frequent anchor are spread over.
+SPREAD = 256
 KNOWN = np.uint32(2**32 - 1)
 
 
@@ -78,31 +83,36 @@ def _count(size: int, bits: int):
 
 
 def _merge(bits: int):
-    """Add up each shard's cells and keep, as a bitmap, which reached two."""
+    """Add up each shard's cells and keep which reached two, as a bitmap, and which reached ``OFTEN``."""
     def run(batches):
         seen: dict[int, np.ndarray] = {}
         for batch in batches:
             for shard, cells in zip(batch.column("shard").to_pylist(), batch.column("cells").to_pylist()):
                 counts = seen.setdefault(shard, np.zeros(1 << bits - SHARDS, np.uint8))
                 cell, more = np.unique(np.frombuffer(cells, np.uint32), return_counts=True)
-                counts[cell] = np.minimum(counts[cell] + more, 2)
+                counts[cell] = np.minimum(counts[cell] + more, OFTEN)
         for shard, counts in seen.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()], pa.binary())],
-                ["shard", "cells"])
+                [pa.array([shard], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()], pa.binary()),
+                 pa.array([np.flatnonzero(counts == OFTEN).astype(np.uint32).tobytes()], pa.binary())],
+                ["shard", "cells", "often"])
     return run
 
 
-def window_sketch(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """The merged sketch as a bitmap of cells hit at least twice, and its bits per row."""
+def window_sketch(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The merged sketch as a bitmap of cells hit at least twice, the first row's cells of frequent
+    anchors in order, and the bits per row."""
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(min(max(int(volume).bit_length() - 4, SKETCH_BITS[0]), SKETCH_BITS[1]))
     merged = (texts.select("text").mapInArrow(_count(size, bits), "shard int, cells binary")
-              .repartition("shard").mapInArrow(_merge(bits), "shard int, cells binary"))
+              .repartition("shard").mapInArrow(_merge(bits), "shard int, cells binary, often binary"))
     sketch = np.zeros((2 << SHARDS, 1 << bits - SHARDS - 3), np.uint8)
-    for shard, cells in merged.toLocalIterator():
+    frequent = [np.zeros(0, np.uint64)]
+    for shard, cells, often in merged.toLocalIterator():
         sketch[shard] = np.frombuffer(cells, np.uint8)
-    return sketch.reshape(2, -1), bits
+        if shard < 1 << SHARDS:
+            frequent.append(np.frombuffer(often, np.uint32) + np.uint64(shard << bits - SHARDS))
+    return sketch.reshape(2, -1), np.sort(np.concatenate(frequent)), bits
 
 
 def _binary(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -128,6 +138,7 @@ SUSPECT = "anchor long, {id}, text_key long, at binary, hashes binary"
 def _suspects(size: int, bits: int, sketch):
     """Windows estimated to repeat: one row for each document and anchor, and ranges already known to repeat."""
     def run(batches):
+        bitmap, frequent = sketch.value
         for part in tx.slices(batches):
             words = tx.find_words(part.column("text"))
             begin, doc = tx.windows(words, size)
@@ -138,7 +149,7 @@ def _suspects(size: int, bits: int, sketch):
             maybe = np.ones(len(runs), bool)
             for row, cells in enumerate(_cells(runs, bits)):
                 cells = cells.astype(np.int64)
-                maybe &= (sketch.value[row][cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
+                maybe &= (bitmap[row][cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
             keep = maybe[at]
             begin, doc, at = begin[keep], doc[keep], at[keep]
             if not len(begin):
@@ -164,8 +175,15 @@ def _suspects(size: int, bits: int, sketch):
                 yield rows(np.arange(len(of)), of, ranges, _binary(both[:0], np.zeros(len(of) + 1, int)), cuts)
             where = np.where(twice, KNOWN, where).astype(np.uint32)[lead]
             both, at, doc = both[lead], at[lead], doc[lead]
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1, [len(at)]])
-            yield rows(runs[at[cuts[:-1]]], doc[cuts[:-1]], where, _binary(both, cuts), cuts)
+            anchor = runs[at]
+            hot = np.isin(next(_cells(anchor, bits)), frequent)
+            if hot.any():
+                share = np.where(hot, both[:, 0] % np.uint64(SPREAD) + np.uint64(1), np.uint64(0))
+                anchor = np.where(hot, tx.mix(anchor + share, 5), anchor)
+                order = np.lexsort((share, at))
+                both, at, doc, where, anchor = both[order], at[order], doc[order], where[order], anchor[order]
+            cuts = np.concatenate([[0], np.flatnonzero((np.diff(at) != 0) | (anchor[1:] != anchor[:-1])) + 1, [len(at)]])
+            yield rows(anchor[cuts[:-1]], doc[cuts[:-1]], where, _binary(both, cuts), cuts)
     return run
 
 
@@ -270,8 +288,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", size: i
     rest = [F.struct(*others).alias("rest")] if others else []
     whole = docs.select(F.col(id_column), "text", F.xxhash64("text").alias("text_key"), *rest)
     texts = whole.select(id_column, "text", "text_key")
-    bitmap, bits = window_sketch(texts, size)
-    sketch = spark.sparkContext.broadcast(bitmap)
+    bitmap, frequent, bits = window_sketch(texts, size)
+    sketch = spark.sparkContext.broadcast((bitmap, frequent))
     kind = f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}"
     found = (texts.mapInArrow(_suspects(size, bits, sketch), SUSPECT.format(id=kind))
              .repartition("anchor").sortWithinPartitions("anchor")

@@ -4,8 +4,10 @@ import collections
 import hashlib
 import os
 import random
+import types
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,29 @@ def test_repeated_passages(spark, docs, size):
         (k, text) for k, n, gone, text in expected if not gone or gone < n}
 
 
+def test_windows_of_a_frequent_anchor_are_spread():
+    rng = random.Random(6)
+    phrase = " ".join(f"p{k}" for k in range(20))
+    texts = [" ".join([*(f"a{rng.randrange(10**6)}" for _ in range(30)), phrase,
+                       *(f"b{rng.randrange(10**6)}" for _ in range(30))]) for _ in range(200)]
+    texts += texts[:20]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": range(k, k + 20), "text": texts[k:k + 20], "text_key": range(k, k + 20)})
+               for k in range(0, 220, 20)]
+    largest, covered = [], []
+    for frequent in (np.zeros(0, np.uint64), np.arange(1 << 16, dtype=np.uint64)):
+        sketch = types.SimpleNamespace(value=(np.full((2, 1 << 13), 255, np.uint8), frequent))
+        table = pa.Table.from_batches(passages._suspects(35, 16, sketch)(batches)).sort_by("anchor")
+        sizes = collections.Counter()
+        for anchor, hashes in zip(table["anchor"].to_pylist(), table["hashes"].to_pylist()):
+            sizes[anchor] += len(hashes) // 16
+        largest.append(max(sizes.values()))
+        covered.append({(doc, k) for found in passages._confirm(35)(table.to_batches())
+                        for doc, at in zip(found["doc_id"].to_pylist(), found["at"].to_pylist())
+                        for a, b in np.frombuffer(at, np.uint32).reshape(-1, 2).tolist() for k in range(a, b)})
+    assert largest[1] * 20 < largest[0]
+    assert covered[0] == covered[1] == {(d, k) for d in [*range(20), *range(200, 220)] for k in range(80)}
+
+
 def test_near_duplicates(spark):
     rng = random.Random(1)
     base = [f"a{k}" for k in range(60)]
