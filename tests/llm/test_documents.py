@@ -111,6 +111,22 @@ def test_near_duplicates_among_many_that_share_a_passage(spark):
     assert got == {k: k - k % 2 for k in range(1000)}
 
 
+def test_copies_that_are_similar_only_to_their_original(spark):
+    rng = random.Random(5)
+    original, texts = [f"b{k}" for k in range(300)], []
+    for _ in range(1500):
+        copy = list(original)
+        for at in rng.sample(range(300), 6):
+            copy[at] = f"n{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    texts.insert(700, " ".join(original))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.component_id for r in near_duplicates.near_duplicates(docs).collect()]
+    shingles = [{tuple(w[k:k + 5]) for k in range(296)} for w in map(str.split, texts)]
+    linked = [k for k, s in enumerate(shingles) if 100 * len(s & shingles[700]) >= 80 * len(s | shingles[700])]
+    assert len(linked) > 1400 and collections.Counter(got).most_common(1)[0][1] >= len(linked)
+
+
 def test_repeated_rows_stay_once_through_two_stages(spark):
     texts = [" ".join(f"{name}{k}" for k in range(50)) for name in "abcd"]
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (2, texts[2]), (None, texts[2] + " end"),
