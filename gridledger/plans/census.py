@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions import records
 from gridledger.operators import geometry
+from gridledger.sources import warehouse
 from gridledger.sources.tables import read_table
 
 M2_PER_KM2 = 1e6
@@ -38,8 +39,15 @@ def build_state_dimension(gazetteer: DataFrame) -> DataFrame:
 
 
 def census_dimensions_load(spark: SparkSession, root: str) -> DataFrame:
-    """County dimension table (the state dimension is a side table)."""
-    return build_county_dimension(read_table(spark, root, "county_shapes"))
+    """Write and check the state and county dimensions; returns the counties."""
+    return warehouse.store(dimension_tables(read_table(spark, root, "county_shapes"),
+                                            read_table(spark, root, "place_gazetteer")))[0]["counties"]
+
+
+def dimension_tables(shapes: DataFrame, gazetteer: DataFrame) -> dict[str, warehouse.Table]:
+    """State and county dimensions, with what must hold for them."""
+    return {"states": warehouse.Table(build_state_dimension(gazetteer), ["state_id_fips"]),
+            "counties": warehouse.Table(build_county_dimension(shapes), ["county_id_fips"])}
 
 
 def state_dimension_load(spark: SparkSession, root: str) -> DataFrame:

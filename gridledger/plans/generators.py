@@ -20,6 +20,7 @@ from gridledger.functions.emissions import existing_co2e_tonnes
 from gridledger.functions.text import trim_all
 from gridledger.operators import aggregates, places, quality, relational, temporal
 from gridledger.session import materialize
+from gridledger.sources import warehouse
 from gridledger.sources.tables import read_table
 
 GENERATOR_KEY = ["plant_id_eia", "generator_id", "report_date"]
@@ -93,8 +94,8 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generator_history_load(spark: SparkSession, root: str) -> DataFrame:
-    """Warehouse generator change log with codes, numeric status and region."""
-    return load_history(spark, root).select(*HISTORY_COLUMNS)
+    """Write and check the generator change log and its status codes; returns the change log."""
+    return warehouse.store(history_tables(load_history(spark, root)))[0]["generator_history"]
 
 
 def status_code_table(spark: SparkSession) -> DataFrame:
@@ -102,17 +103,14 @@ def status_code_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(vocab.GENERATOR_STATUS_LABELS.items()), "code long, label string")
 
 
-def history_checks(history: DataFrame, codes: DataFrame) -> DataFrame:
-    """Key uniqueness and status-code membership of the warehouse change log."""
-    dup = quality.duplicate_keys(history, GENERATOR_KEY).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
-    nul = history.agg(F.count_if(F.col("plant_id_eia").isNull() | F.col("generator_id").isNull()
-                                 | F.col("report_date").isNull()).alias("v"))
-    bad = quality.orphans(history.select(F.col("status_code").alias("code")), codes, ["code"]).agg(
-        F.count(F.lit(1)).alias("v"))
-    rows = (dup.select(F.lit("key_unique").alias("check"), "v")
-            .unionByName(nul.select(F.lit("key_not_null").alias("check"), "v"))
-            .unionByName(bad.select(F.lit("status_code_known").alias("check"), "v")))
-    return rows.select("check", F.col("v").cast("long").alias("violations"), (F.col("v") == 0).alias("passed"))
+def history_tables(history: DataFrame) -> dict[str, warehouse.Table]:
+    """The change log and its status codes, with what must hold for them."""
+    return {
+        "generator_status_codes": warehouse.Table(status_code_table(history.sparkSession), ["code"]),
+        "generator_history": warehouse.Table(
+            history.select(*HISTORY_COLUMNS), GENERATOR_KEY, {"status_code": ("generator_status_codes", "code")},
+            {"capacity_not_negative": F.col("capacity_mw") >= 0}),
+    }
 
 
 def impute_iso_region(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +197,8 @@ def generator_status_timeseries_mart(spark: SparkSession, root: str, freq: str =
 
     The history is read for the spells and again for the spine, so it is
     written once to the shared checkpoint folder first."""
-    return build_status_timeseries(materialize(load_history(spark, root)), freq, lookback_years)
+    series = build_status_timeseries(materialize(load_history(spark, root)), freq, lookback_years)
+    return warehouse.store_mart("generator_status_timeseries", series)
 
 
 def build_transition_dates(history: DataFrame, changelog: DataFrame) -> DataFrame:
@@ -236,9 +235,10 @@ def build_latest_generators(history: DataFrame, gazetteer: DataFrame) -> DataFra
 
 def latest_generators_mart(spark: SparkSession, root: str) -> DataFrame:
     """Generators valid at the table's greatest end date."""
-    return build_latest_generators(load_history(spark, root), read_table(spark, root, "place_gazetteer")).select(
+    latest = build_latest_generators(load_history(spark, root), read_table(spark, root, "place_gazetteer"))
+    return warehouse.store_mart("latest_generators", latest.select(
         "plant_id_eia", "generator_id", "report_date", "status_code", "capacity_mw", "county_id_fips",
-        "state_name", "county_name")
+        "state_name", "county_name"))
 
 
 def capacity_share_by_technology(spark: SparkSession, root: str) -> DataFrame:
@@ -338,8 +338,9 @@ def existing_plant_emissions_mart(spark: SparkSession, root: str, year: int | No
     rows = relational.with_scalars(merged, yr).where(F.year("report_date") == F.col("_year"))
     t = existing_co2e_tonnes(F.col("fuel_type_code_pudl"), F.col("prime_mover_code"),
                              F.col("fuel_consumed_mmbtu"), F.col("net_generation_mwh"))
-    return (rows.groupBy("plant_id_eia", F.col("_year").cast("int").alias("report_year"))
-            .agg(F.coalesce(F.sum(t), F.lit(0.0)).alias("co2e_tonnes")))
+    return warehouse.store_mart("existing_plant_emissions", (
+        rows.groupBy("plant_id_eia", F.col("_year").cast("int").alias("report_year"))
+        .agg(F.coalesce(F.sum(t), F.lit(0.0)).alias("co2e_tonnes"))))
 
 
 def _last_rows_in_year(records: DataFrame, year_col: str = "_year") -> DataFrame:
@@ -383,7 +384,8 @@ def latest_plants_mart(spark: SparkSession, root: str, year: int | None = None)
     """Existing plants in a year: dominant fuel, its capacity, operating date and county.
 
     The history feeds three aggregations, so it is written once first."""
-    return build_latest_plants(materialize(load_history(spark, root)), _fuel(spark, root), year)
+    plants = build_latest_plants(materialize(load_history(spark, root)), _fuel(spark, root), year)
+    return warehouse.store_mart("latest_plants", plants)
 
 
 SIZE_BANDS = [(110.0, "up to 110 MW"), (450.0, "up to 450 MW"), (None, "over 450 MW")]

@@ -149,7 +149,7 @@ def build_combined_long(primary_long: DataFrame, secondary_long: DataFrame, oppo
 
     ``primary_long`` needs ``power_market``; markets in ``secondary_markets``
     come from ``secondary_long`` only, the others from ``primary_long`` only,
-    so no project is counted twice.
+    so no project is counted twice. A row has its location's share of the project's CO2.
     """
     first = (primary_long.where(~F.col("power_market").isin(*secondary_markets))
              .withColumn("source", F.lit("primary")).select(*LONG_COLUMNS))
@@ -173,7 +173,7 @@ def build_combined_long(primary_long: DataFrame, secondary_long: DataFrame, oppo
             .join(restrictive, "county_id_fips", "left")
             .select(*LONG_COLUMNS,
                     (F.col("capacity_mw") * F.col("share")).alias("mw_share_weighted"),
-                    proposed_co2e_tonnes(F.col("resource"), F.col("capacity_mw")).alias("co2e_tonnes_per_year"),
+                    (proposed_co2e_tonnes(F.col("resource"), F.col("capacity_mw")) * F.col("share")).alias("co2e_tonnes_per_year"),
                     vocab.resource_class(F.col("resource")).alias("resource_class"),
                     "is_hybrid",
                     F.coalesce(F.col("has_restrictive_ordinance"), F.lit(False)).alias("has_restrictive_ordinance")))

@@ -99,7 +99,8 @@ def build_offshore_as_queue(tables: dict[str, DataFrame], gazetteer: DataFrame)
     """Offshore projects in the queue long layout: one row per project and
     cable landing county, the project's capacity shared equally among its
     landings, resource ``Offshore Wind``, zero CO2 and the proposed year's
-    1 January as proposed completion date."""
+    1 January as proposed completion date. A project without a landing has one
+    row with share 1 and no county."""
     landings = (tables["offshore_wind_cable_landing_association"]
                 .join(tables["offshore_wind_locations"].select(F.col("location_id").cast("long").alias("location_id"),
                                                                "state_id_fips", "county_id_fips"),
@@ -107,7 +108,8 @@ def build_offshore_as_queue(tables: dict[str, DataFrame], gazetteer: DataFrame)
     shared = relational.allocate_equal_shares(landings, "project_id")
     states, counties = queue._place_names(gazetteer)
     n = gazetteer.count()
-    rows = tables["offshore_wind_projects"].join(shared, "project_id", "inner")
+    rows = (tables["offshore_wind_projects"].join(shared, "project_id", "left")
+            .withColumn("share", F.coalesce("share", F.lit(1.0))))
     return (rows.join(relational.broadcast_if_small(states, n), "state_id_fips", "left")
             .join(relational.broadcast_if_small(counties, n), "county_id_fips", "left")
             .select("project_id", F.lit(OFFSHORE_RESOURCE).alias("resource"), "capacity_mw", "share",

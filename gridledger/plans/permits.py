@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.text import trim_all
 from gridledger.operators import places, relational
+from gridledger.session import report_rows
 from gridledger.sources import pages as P
 from gridledger.sources.tables import read_table
 
@@ -14,10 +15,14 @@ from gridledger.sources.tables import read_table
 AUTHORITIES = ["State", "Local", "Hybrid"]
 
 
-def extract_html_records(spark: SparkSession, root: str, on_unknown_label: str = "raise") -> DataFrame:
-    """One permitting record per state block of the stored pages."""
-    return P.extract_html_records(read_table(spark, root, "permit_pages"), on_unknown_label=on_unknown_label).select(
-        "page_id", "state", "authority_raw", "description", "link")
+def extract_html_records(spark: SparkSession, root: str) -> DataFrame:
+    """One permitting record per state block of the stored pages. Unknown labels are reported with
+    their page and state."""
+    records = P.extract_html_records(read_table(spark, root, "permit_pages")).select(
+        "page_id", "state", "authority_raw", "description", "link", "unknown_labels")
+    report_rows(records.select("page_id", "state", F.explode("unknown_labels").alias("label")),
+                "labels of permit pages are unknown")
+    return records
 
 
 def normalize_authority(col) -> "F.Column":
@@ -33,7 +38,7 @@ def state_permitting_load(spark: SparkSession, root: str) -> DataFrame:
     Hybrid or null. Paragraphs with unexpected labels are skipped; a state on
     several pages keeps the record of the highest page id."""
     gaz = read_table(spark, root, "place_gazetteer")
-    rec = P.extract_html_records(read_table(spark, root, "permit_pages"), on_unknown_label="ignore")
+    rec = P.extract_html_records(read_table(spark, root, "permit_pages"))
     states = relational.broadcast_if_small(places.state_keys(gaz))
     # a block without a heading is named by its id, which carries the postal
     # abbreviation after a prefix

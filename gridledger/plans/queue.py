@@ -25,6 +25,7 @@ from gridledger.functions.emissions import proposed_co2e_tonnes
 from gridledger.functions.text import poi_token_key, trim_all
 from gridledger.operators import places, relational, reshape
 from gridledger.session import materialize, report_rows
+from gridledger.sources import warehouse
 from gridledger.sources.tables import read_table
 
 DATE_COLUMNS = ["queue_date", "proposed_completion_date", "actual_completion_date", "withdrawn_date"]
@@ -285,14 +286,31 @@ class QueueWarehouse:
         return relational.first_per_key(rows, ["project_id"],
                                         ["ingested_at", "raw_state_name", "raw_county_name"])
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {"queue_projects": self.projects, "queue_locations": self.locations,
-                "queue_capacity": self.capacity}
+    def tables(self) -> dict[str, warehouse.Table]:
+        """The tables with what must hold for them, projects before what belongs to them."""
+        of_project = {"project_id": ("queue_projects", "project_id")}
+        return {
+            "queue_projects": warehouse.Table(self.projects, ["project_id"], rules={
+                "status_known": F.col("queue_status").isin(*vocab.QUEUE_STATUSES)}),
+            "queue_locations": warehouse.Table(self.locations, references=of_project),
+            "queue_capacity": warehouse.Table(self.capacity, references=of_project, rules={
+                "capacity_not_negative": F.col("capacity_mw") >= 0}),
+        }
+
+    def use(self, written: dict[str, DataFrame]) -> "QueueWarehouse":
+        """Continue from the written tables."""
+        self.projects, self.locations, self.capacity = (
+            written[name] for name in ("queue_projects", "queue_locations", "queue_capacity"))
+        return self
+
+    def store(self) -> "QueueWarehouse":
+        """Write and check the three tables in place of the previous ones, and continue from them."""
+        return self.use(warehouse.store(self.tables())[0])
 
 
 def queue_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
-    """Validated queue project table (locations and capacity are side tables)."""
-    return QueueWarehouse.load(spark, root).projects
+    """Write and check the queue project, location and capacity tables; returns the projects."""
+    return QueueWarehouse.load(spark, root).store().projects
 
 
 def equal_share_allocation(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +357,7 @@ def build_long(wh: QueueWarehouse, active_only: bool = False) -> DataFrame:
 
 def queue_projects_long_mart(spark: SparkSession, root: str, active_only: bool = False) -> DataFrame:
     """Queue projects by resource and location, with share, names and readiness."""
-    return build_long(QueueWarehouse.load(spark, root), active_only)
+    return warehouse.store_mart("queue_projects_long", build_long(QueueWarehouse.load(spark, root).store(), active_only))
 
 
 MEASURED_RESOURCES = {"Solar": "solar_mw", "Onshore Wind": "onshore_wind_mw",
@@ -366,7 +384,8 @@ def build_county_clean_capacity(long: DataFrame) -> DataFrame:
 
 def county_clean_capacity_mart(spark: SparkSession, root: str) -> DataFrame:
     """Active solar, onshore wind and battery MW in the queue per county."""
-    return build_county_clean_capacity(build_long(QueueWarehouse.load(spark, root), active_only=True))
+    queued = build_long(QueueWarehouse.load(spark, root).store(), active_only=True)
+    return warehouse.store_mart("county_clean_capacity", build_county_clean_capacity(queued))
 
 
 def top_queue_counties(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

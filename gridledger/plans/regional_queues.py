@@ -119,29 +119,45 @@ _STATUSES = {"active": "active", "withdrawn": "withdrawn", "completed": "operati
              "suspended": "suspended"}
 
 
-def _rules(region: str, columns: str, actionable: Sequence[str], nearly_certain: Sequence[str]) -> RegionRules:
-    names = ["queue_id", "status", "queue_date", "capacity_mw", "county", "state", "resource", "interconnection_status"]
-    return RegionRules(region, dict(zip(names, columns.split("|"), strict=True)), _STATUSES, actionable, nearly_certain)
-
-
 #: Layouts of the seven regions. ``stage`` is the state of the interconnection agreement or, where
 #: there is none yet, of the facilities study.
-REGIONS = {r.region: r for r in [
-    _rules("MISO", "projectNumber|applicationStatus|queueDate|summerNetMW|county|state|fuelType|studyPhase",
-           ["Phase 2", "Phase 3"], ["GIA"]),
-    _rules("PJM", "Project ID|Status|Submitted Date|MFO|County|State|Fuel|stage",
-           ["study Document Posted", "agreement In Progress"], ["agreement Document Posted"]),
-    _rules("CAISO", "Queue Position|Application Status|Queue Date|Net MWs to Grid|County|State|Fuel-1|stage",
-           ["study Complete", "agreement In Progress"], ["agreement Executed"]),
-    _rules("ERCOT", "INR|Status|Screening Study Started|Capacity (MW)|County|State|Technology|GIM Study Phase",
-           ["SS Completed, FIS Started, No IA", "SS Completed, FIS Completed, No IA"], ["SS Completed, FIS Completed, IA"]),
-    _rules("SPP", "Generation Interconnection Number|Lifecycle|Request Received|Capacity|Nearest Town or County|State|"
-                  "Generation Type|Status (Original)",
-           ["FACILITY STUDY STAGE", "IA PENDING"], ["IA FULLY EXECUTED/ON SCHEDULE"]),
-    _rules("NYISO", "Queue Pos.|Project Status|Date of IR|SP (MW)|County|State|Type/ Fuel|S",
-           ["6", "7", "8", "9", "10"], ["11", "12", "13"]),
-    _rules("ISONE", "QP|Status|Requested|Net MW|County|ST|Fuel Type|stage",
-           ["study Document Posted", "agreement In Progress"], ["agreement Executed"]),
+REGIONS = {rules.region: rules for rules in [
+    RegionRules("MISO", {
+        "queue_id": "projectNumber", "status": "applicationStatus", "queue_date": "queueDate",
+        "capacity_mw": "summerNetMW", "county": "county", "state": "state", "resource": "fuelType",
+        "interconnection_status": "studyPhase",
+    }, _STATUSES, actionable=["Phase 2", "Phase 3"], nearly_certain=["GIA"]),
+    RegionRules("PJM", {
+        "queue_id": "Project ID", "status": "Status", "queue_date": "Submitted Date", "capacity_mw": "MFO",
+        "county": "County", "state": "State", "resource": "Fuel", "interconnection_status": "stage",
+    }, _STATUSES, actionable=["study Document Posted", "agreement In Progress"],
+        nearly_certain=["agreement Document Posted"]),
+    RegionRules("CAISO", {
+        "queue_id": "Queue Position", "status": "Application Status", "queue_date": "Queue Date",
+        "capacity_mw": "Net MWs to Grid", "county": "County", "state": "State", "resource": "Fuel-1",
+        "interconnection_status": "stage",
+    }, _STATUSES, actionable=["study Complete", "agreement In Progress"], nearly_certain=["agreement Executed"]),
+    RegionRules("ERCOT", {
+        "queue_id": "INR", "status": "Status", "queue_date": "Screening Study Started", "capacity_mw": "Capacity (MW)",
+        "county": "County", "state": "State", "resource": "Technology", "interconnection_status": "GIM Study Phase",
+    }, _STATUSES, actionable=["SS Completed, FIS Started, No IA", "SS Completed, FIS Completed, No IA"],
+        nearly_certain=["SS Completed, FIS Not Started, IA", "SS Completed, FIS Started, IA",
+                        "SS Completed, FIS Completed, IA"]),
+    RegionRules("SPP", {
+        "queue_id": "Generation Interconnection Number", "status": "Lifecycle", "queue_date": "Request Received",
+        "capacity_mw": "Capacity", "county": "Nearest Town or County", "state": "State", "resource": "Generation Type",
+        "interconnection_status": "Status (Original)",
+    }, _STATUSES, actionable=["DISIS STAGE", "FACILITY STUDY STAGE"],
+        nearly_certain=["IA PENDING", "IA FULLY EXECUTED/ON SCHEDULE", "IA FULLY EXECUTED/ON SUSPENSION"]),
+    RegionRules("NYISO", {
+        "queue_id": "Queue Pos.", "status": "Project Status", "queue_date": "Date of IR", "capacity_mw": "SP (MW)",
+        "county": "County", "state": "State", "resource": "Type/ Fuel", "interconnection_status": "S",
+    }, _STATUSES, actionable=["6", "7", "8", "9", "10"],
+        nearly_certain=["11", "11C", "12", "12C", "13", "13C", "15", "15C"]),
+    RegionRules("ISONE", {
+        "queue_id": "QP", "status": "Status", "queue_date": "Requested", "capacity_mw": "Net MW", "county": "County",
+        "state": "ST", "resource": "Fuel Type", "interconnection_status": "stage",
+    }, _STATUSES, actionable=["study Document Posted", "agreement In Progress"], nearly_certain=["agreement Executed"]),
 ]}
 #: Fields that hold the states of study and agreement where a region lists both.
 STAGES = {"PJM": ("Facilities Study Status", "Interconnection Agreement Status"),

@@ -8,10 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.operators.quality import raise_on_failures
 from gridledger.session import checkpoint_dir
 from gridledger.sources import release as R
-from gridledger.sources.files import write_tables
+from gridledger.sources import warehouse
 from gridledger.sources.tables import read_table
 
 
@@ -22,11 +21,11 @@ def release_root(spark: SparkSession) -> str:
 
 
 def store_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Write the tables of one load, in the order given, into a folder of their own
-    and return the number of rows that each written table holds."""
-    paths = write_tables(tables, f"{release_root(spark)}/loads/{R.new_version()}")
-    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-              for name, path in paths.items()]
+    """Write the tables of one load, in the order given, in place of the previous ones, and return
+    the number of rows that each holds."""
+    written, _ = warehouse.store({name: warehouse.Table(rows) for name, rows in tables.items()})
+    counts = [rows.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+              for name, rows in written.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -35,15 +34,14 @@ def build_and_publish(spark: SparkSession, root: str, out_root: str, target: str
     """Build the warehouse and marts from the raw tables under ``root``,
     validate the warehouse, and publish everything under ``out_root``.
 
-    The warehouse tables are computed once into the shared checkpoint folder
-    and validated there, before anything is written under ``out_root``, so a
+    The warehouse tables are written and checked first, and the marts built on them, so a
     failing run publishes nothing; the manifest row is written last.
     """
     from gridledger.plans import generators, queue, validation
-    warehouse = validation.write_warehouse(validation.build_warehouse(spark, root))
-    raise_on_failures(validation.validate_warehouse(warehouse))
     wh = queue.QueueWarehouse.load(spark, root)
-    history = generators.load_history(spark, root)
+    stored, _ = warehouse.store(validation.warehouse_tables(wh, root))
+    wh.use(stored)
+    history = stored["generator_history"]
     marts = {
         "county_clean_capacity": queue.build_county_clean_capacity(queue.build_long(wh, active_only=True)),
         "queue_projects_long": queue.build_long(wh),
@@ -52,7 +50,7 @@ def build_and_publish(spark: SparkSession, root: str, out_root: str, target: str
             history, read_table(spark, root, "generator_changelog")),
         "latest_generators": generators.build_latest_generators(history, read_table(spark, root, "place_gazetteer")),
     }
-    return R.publish_release({"warehouse": warehouse, "mart": marts}, out_root, version, target,
+    return R.publish_release({"warehouse": stored, "mart": marts}, out_root, version, target,
                              {"source": root})
 
 

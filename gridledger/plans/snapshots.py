@@ -16,6 +16,7 @@ from gridledger.functions import text as T
 from gridledger.functions.text import first_of_multivalue, stable_id, trim_all
 from gridledger.operators import places, quality, relational, spatial, temporal
 from gridledger.session import report_rows
+from gridledger.sources import warehouse
 from gridledger.sources.tables import read_table
 
 ID_PARTS = ["ProjectName", "PhaseName", "PhaseType", "MW_Total_Capacity", "States", "Counties"]
@@ -179,11 +180,20 @@ def build_current_projects(latest: DataFrame, gazetteer: DataFrame, shapes: Data
 
 
 def project_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
-    """Warehouse current snapshot projects, one county each."""
-    snaps = _snapshots(spark, root)
-    return build_current_projects(build_latest(snaps), read_table(spark, root, "place_gazetteer"),
-                                  read_table(spark, root, "county_shapes")).select(
-        "proj_id", "project_name", "status", "capacity_mw", "county_id_fips", "state_id_fips")
+    """Write and check the current snapshot projects and their change log; returns the projects."""
+    stored, _ = warehouse.store(project_tables(_snapshots(spark, root), read_table(spark, root, "place_gazetteer"),
+                                               read_table(spark, root, "county_shapes")))
+    return stored["snapshot_projects"].drop("is_offshore")
+
+
+def project_tables(snaps: DataFrame, gazetteer: DataFrame, shapes: DataFrame) -> dict[str, warehouse.Table]:
+    """Current projects and change log of the snapshots, with what must hold for them."""
+    return {
+        "snapshot_projects": warehouse.Table(
+            build_current_projects(build_latest(snaps), gazetteer, shapes), ["proj_id"],
+            rules={"capacity_not_negative": F.col("capacity_mw") >= 0}),
+        "snapshot_changelog": warehouse.Table(build_changelog(snaps)),
+    }
 
 
 # ---------------------------------------------------------------------------

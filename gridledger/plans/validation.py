@@ -1,94 +1,33 @@
-"""Warehouse validation: key, reference and domain checks over the tables of
-one run, evaluated before the run's tables become visible."""
+"""Warehouse validation: key, reference and domain checks over the tables of one run, made before
+the run's tables become visible."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridledger.functions.vocab import QUEUE_STATUSES
-from gridledger.operators import quality, relational
 from gridledger.plans import census, generators, queue, snapshots
-from gridledger.session import materialize
+from gridledger.sources import warehouse
 from gridledger.sources.tables import read_table
 
 
-def build_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All warehouse tables of one run, built from the raw tables under ``root``."""
-    wh = queue.QueueWarehouse.load(spark, root)
-    snaps = read_table(spark, root, "project_snapshots")
-    gaz = read_table(spark, root, "place_gazetteer")
-    shapes = read_table(spark, root, "county_shapes")
-    return {
-        "queue_projects": wh.projects,
-        "queue_locations": wh.locations,
-        "queue_capacity": wh.capacity,
-        "generator_history": generators.load_history(spark, root).select(*generators.HISTORY_COLUMNS),
-        "snapshot_projects": snapshots.build_current_projects(snapshots.build_latest(snaps), gaz, shapes),
-        "snapshot_changelog": snapshots.build_changelog(snaps),
-        "counties": census.build_county_dimension(shapes),
-        "states": census.build_state_dimension(gaz),
+def warehouse_tables(queued: queue.QueueWarehouse, root: str) -> dict[str, warehouse.Table]:
+    """All warehouse tables of one run. Every county that a table names is in the county table."""
+    spark = queued.raw.sparkSession
+    shapes, gazetteer = read_table(spark, root, "county_shapes"), queued.gazetteer
+    tables = {
+        **census.dimension_tables(shapes, gazetteer), **queued.tables(),
+        **generators.history_tables(generators.load_history(spark, root)),
+        **snapshots.project_tables(read_table(spark, root, "project_snapshots"), gazetteer, shapes),
     }
-
-
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("violations"))
-
-
-def _key_violations(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows sharing a key value with another row, plus rows with a null key part."""
-    dups = quality.duplicate_keys(df, key).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("a"))
-    any_null = F.col(key[0]).isNull()
-    for k in key[1:]:
-        any_null = any_null | F.col(k).isNull()
-    nulls = df.agg(F.count_if(any_null).alias("b"))
-    return relational.with_scalars(dups, nulls).select((F.col("a") + F.col("b")).cast("long").alias("violations"))
-
-
-def validate_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per check: name, table, number of offending rows, passed."""
-    t = tables
-    counties = t["counties"].select("county_id_fips")
-    checks: list[tuple[str, str, DataFrame]] = [
-        ("projects_key", "queue_projects", _key_violations(t["queue_projects"], ["project_id"])),
-        ("generator_key", "generator_history",
-         _key_violations(t["generator_history"], generators.GENERATOR_KEY)),
-        ("snapshot_key", "snapshot_projects", _key_violations(t["snapshot_projects"], ["proj_id"])),
-        ("locations_reference_projects", "queue_locations",
-         _count(quality.orphans(t["queue_locations"], t["queue_projects"], ["project_id"]))),
-        ("capacity_reference_projects", "queue_capacity",
-         _count(quality.orphans(t["queue_capacity"], t["queue_projects"], ["project_id"]))),
-        ("locations_county_known", "queue_locations",
-         _count(quality.orphans(t["queue_locations"], counties, ["county_id_fips"]))),
-        ("generator_county_known", "generator_history",
-         _count(quality.orphans(t["generator_history"], counties, ["county_id_fips"]))),
-        ("snapshot_county_known", "snapshot_projects",
-         _count(quality.orphans(t["snapshot_projects"], counties, ["county_id_fips"]))),
-        ("queue_status_domain", "queue_projects",
-         _count(t["queue_projects"].where(~F.col("queue_status").isin(*QUEUE_STATUSES)))),
-        ("queue_capacity_not_negative", "queue_capacity",
-         _count(t["queue_capacity"].where(F.col("capacity_mw") < 0))),
-        ("snapshot_capacity_not_negative", "snapshot_projects",
-         _count(t["snapshot_projects"].where(F.col("capacity_mw") < 0))),
-        ("generator_capacity_not_negative", "generator_history",
-         _count(t["generator_history"].where(F.col("capacity_mw") < 0))),
-    ]
-    out = None
-    for name, table, v in checks:
-        row = v.select(F.lit(name).alias("check"), F.lit(table).alias("table_name"), "violations")
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn("passed", F.col("violations") == 0)
-
-
-def write_warehouse(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write every table once under the shared checkpoint folder and continue
-    from the written copies, so that the checks read what a run would publish
-    and no table is recomputed for each check that reads it."""
-    return {name: materialize(df) for name, df in tables.items()}
+    for name in ("queue_locations", "generator_history", "snapshot_projects"):
+        known = {**tables[name].references, "county_id_fips": ("counties", "county_id_fips")}
+        tables[name] = replace(tables[name], references=known)
+    return tables
 
 
 def warehouse_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Checks over the warehouse tables built from ``root``, once written. Any failed check fails the run."""
-    checks = materialize(validate_warehouse(write_warehouse(build_warehouse(spark, root))))
-    quality.raise_on_failures(checks)
-    return checks
+    """Write the warehouse tables and check them; returns the checks. Any failed check fails the run,
+    and the tables of the run before it stay visible."""
+    return warehouse.store(warehouse_tables(queue.QueueWarehouse.load(spark, root), root))[1]

@@ -19,8 +19,8 @@ TARGETS = ("dev", "prod")
 
 
 def new_version() -> str:
-    """A sortable, unique version name: UTC time plus a random suffix."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    """A sortable, unique version name: UTC time in microseconds plus a random suffix."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def write_release(tables: dict[str, dict[str, DataFrame]], root: str, version: str) -> DataFrame:

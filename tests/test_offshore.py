@@ -62,7 +62,8 @@ def test_unmapped_status_fails(spark, gazetteer):
 
 def test_offshore_as_queue(tables, gazetteer):
     rows = {(r.project_id, r.county_id_fips): r for r in offshore.build_offshore_as_queue(tables, gazetteer).collect()}
-    assert set(rows) == {(1, "01001"), (1, "01003"), (2, "01003")}
+    assert set(rows) == {(1, "01001"), (1, "01003"), (2, "01003"), (3, None)}
+    assert rows[(3, None)].share == 1.0  # no landing, yet still a project
     assert rows[(1, "01001")].share == 0.5 and rows[(2, "01003")].share == 1.0
     assert rows[(1, "01001")].proposed_completion_date == dt.date(2027, 1, 1)
     assert rows[(1, "01001")].resource == "Offshore Wind" and rows[(1, "01001")].co2e_tonnes_per_year == 0.0

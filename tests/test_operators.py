@@ -191,12 +191,13 @@ def test_html_records(spark):
             '</body></html>')
     df = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
     got = sorted(tuple(r) for r in pages.extract_html_records(df).collect())
-    assert got == [(1, "Alpha", "state", "text one", "https://example.org/a"), (1, "st-bb", "Hybrid", None, None)]
-    bad = html.replace("Description:", "Notes:")
-    df = spark.createDataFrame([(1, "u", bad)], "page_id long, url string, html string")
-    with pytest.raises(Exception):
-        pages.extract_html_records(df).collect()
-    assert pages.extract_html_records(df, on_unknown_label="ignore").count() == 2
+    assert got == [(1, "Alpha", "state", "text one", "https://example.org/a", []),
+                   (1, "st-bb", "Hybrid", None, None, [])]
+    other = html.replace("Description:", " Notes: ").replace("<h3>", "<strong>Fee</strong><h3>")
+    df = spark.createDataFrame([(1, "u", other)], "page_id long, url string, html string")
+    got = sorted(tuple(r) for r in pages.extract_html_records(df).collect())
+    assert got == [(1, "Alpha", "state", None, "https://example.org/a", ["Fee", "Notes:"]),
+                   (1, "st-bb", "Hybrid", None, None, [])]
 
 
 def test_lifecycle_spells(spark):
@@ -245,8 +246,8 @@ def test_projects_wide_against_brute_force(spark):
 
     def brute(pid):
         mine = [r for r in rows if r[0] == pid]
-        gen = sorted({(r[1], r[2]) for r in mine if r[1] is not None and r[1] != "Battery Storage"},
-                     key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
+        gen = sorted({(r[1], r[2]) for r in mine if r[1] != "Battery Storage" and r[1:3] != (None, None)},
+                     key=lambda t: (t[1] is None, -(t[1] or 0), t[0] or ""))
         store = {(r[1], r[2]) for r in mine if r[1] == "Battery Storage"}
         known = [mw for _, mw in store if mw is not None]
         cty = sorted({r[3] for r in mine if r[3] is not None})
@@ -262,4 +263,4 @@ def test_projects_wide_against_brute_force(spark):
         else:
             want_wide.add(row)
     assert set(map(tuple, wide.collect())) == want_wide
-    assert {r.project_id for r in overflow.collect()} == want_over == {"p3", "p5"}
+    assert {r.project_id for r in overflow.collect()} == want_over == {"p2", "p3", "p5"}

@@ -72,3 +72,25 @@ def test_unmapped_status_fails(spark, gazetteer):
                                   "Fuel string, St string, Counties string, COD string")
     with pytest.raises(Exception):
         rq.build_regional_queues({"ERCOT": ercot}, RULES, gazetteer)["regional_projects"].collect()
+
+
+@pytest.mark.parametrize("region,phases", [
+    ("MISO", {"Phase 1": "", "Phase 2": "actionable", "Phase 3": "actionable", "GIA": "certain"}),
+    ("ERCOT", {"SS Completed, FIS Not Started, No IA": "", "SS Completed, FIS Started, No IA": "actionable",
+               "SS Completed, FIS Completed, No IA": "actionable", "SS Completed, FIS Not Started, IA": "certain",
+               "SS Completed, FIS Started, IA": "certain", "SS Completed, FIS Completed, IA": "certain"}),
+    ("SPP", {"DISIS STAGE": "actionable", "FACILITY STUDY STAGE": "actionable", "IA PENDING": "certain", "ERAS": "",
+             "IA FULLY EXECUTED/ON SCHEDULE": "certain", "IA FULLY EXECUTED/ON SUSPENSION": "certain", None: ""}),
+    ("NYISO", {"5": "", "5C": "", "6": "actionable", "10": "actionable", "10C": "", "11": "certain", "11C": "certain",
+               "12C": "certain", "13": "certain", "14": "", "15": "certain", "15C": "certain"}),
+])
+def test_readiness_of_every_phase(spark, region, phases):
+    rules = rq.REGIONS[region]
+    names = [rules.columns[c] for c in ("queue_id", "status", "interconnection_status")]
+    rows = [(str(k), "Active", phase) for k, phase in enumerate(phases)]
+    raw = spark.createDataFrame(rows, ", ".join(f"`{n}` string" for n in names))
+    for name in set(rules.columns.values()) - set(names):
+        raw = raw.withColumn(name, F.lit(None).cast("string"))
+    got = {r.interconnection_status: "certain" if r.is_nearly_certain else "actionable" if r.is_actionable else ""
+           for r in rq.harmonize_region(raw, rules).collect()}
+    assert got == phases
