@@ -546,6 +546,56 @@ def queue_active_totals(spark: SparkSession, root: str) -> DataFrame:
     return build_active_totals(events, cap)
 
 
+BALANCE = ["entered_mw", "withdrawn_mw", "completed_mw", "closing_mw"]
+
+
+def build_queue_balance(projects: DataFrame, capacity: DataFrame, locations: DataFrame) -> DataFrame:
+    """Megawatts per county, resource class and year: in the queue before it, entering, withdrawn,
+    completed, and in the queue at its end.
+
+    Closing megawatts are counted from the spells that are open at the end of the year, not from the
+    flows, so that a spell counted wrongly shows as a balance that does not add up. Years run from the
+    first entry of a county and class to the last in which any spell begins or ends.
+    """
+    spells = (build_lifecycle(projects).where(F.col("status") == "new").drop("status")
+              .where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("effective_date")))
+              .select("project_id", F.year("effective_date").alias("begins"), F.year("end_date").alias("ends")))
+    last = spells.agg(F.greatest(F.max("begins"), F.max("ends")).alias("last"))
+    parts = (capacity.join(locations.select("project_id", "county_id_fips", "share"), "project_id")
+             .select("project_id", "county_id_fips", vocab.resource_class(F.col("resource")).alias("resource_class"),
+                     (F.col("capacity_mw") * F.col("share")).alias("mw"))
+             .where(F.col("mw").isNotNull() & F.col("county_id_fips").isNotNull()))
+    rows = (relational.with_scalars(spells, last).join(projects.select("project_id", "queue_status"), "project_id")
+            .join(parts, "project_id"))
+    place = ["county_id_fips", "resource_class"]
+
+    def measure(year: Column, name: str | None, source: DataFrame = rows) -> DataFrame:
+        return source.select(*place, year.cast("long").alias("year"),
+                             *[(F.col("mw") if c == name else F.lit(0.0)).alias(c) for c in BALANCE])
+
+    until = F.coalesce(F.col("ends") - 1, F.col("last"))
+    held = F.explode(F.when(F.col("begins") <= until, F.sequence("begins", until))).alias("at")
+    years = (rows.groupBy(*place).agg(F.min("begins").alias("first"), F.max("last").alias("last"))
+             .select(*place, F.explode(F.sequence("first", "last")).alias("at")))
+    flows = (measure(F.col("begins"), "entered_mw")
+             .unionByName(measure(F.col("ends"), "withdrawn_mw", rows.where("queue_status = 'withdrawn' and ends is not null")))
+             .unionByName(measure(F.col("ends"), "completed_mw", rows.where("queue_status = 'operational' and ends is not null")))
+             .unionByName(measure(F.col("at"), "closing_mw", rows.select(*place, "mw", held)))
+             .unionByName(measure(F.col("at"), None, years)))
+    sums = flows.groupBy(*place, "year").agg(*[F.sum(c).alias(c) for c in BALANCE])
+    before = F.lag("closing_mw", 1, 0.0).over(Window.partitionBy(*place).orderBy("year"))
+    return sums.select(*place, "year", before.alias("opening_mw"), *BALANCE)
+
+
+def county_queue_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly queue balance per county and resource class. A balance that does not add up fails the run."""
+    wh = QueueWarehouse.load(spark, root).store()
+    off = F.expr("opening_mw + entered_mw - withdrawn_mw - completed_mw - closing_mw")
+    balance = warehouse.Table(build_queue_balance(wh.projects, wh.capacity, wh.locations),
+                              rules={"adds_up": F.abs(off) < 0.001})
+    return warehouse.store({"county_queue_balance": balance})[0]["county_queue_balance"]
+
+
 FLOW_STATUSES = ["new", "withdrawn", "operational"]
 
 
