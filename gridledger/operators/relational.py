@@ -38,6 +38,13 @@ def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     return df.select("*", *[packed.getField(c).alias(c) for c in scalars.columns])
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``right`` to the rows of ``left`` with equal ``keys``, where nulls are equal too."""
+    named = right.select(*[F.col(k).alias(f"_right_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(named, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def _order(cols: Sequence[Column | str], descending: bool) -> list[Column]:
     out = []
     for c in cols:

@@ -180,3 +180,52 @@ def iso_queues_load(spark: SparkSession, root: str) -> DataFrame:
                                                      F.concat(F.lit("study "), F.col(study))))
         regions[region] = raw
     return store_tables(spark, build_regional_queues(regions, REGIONS, read_table(spark, root, "place_gazetteer")))
+
+
+#: Statuses of records that wait for their connection, beside "active".
+WAITING = {"MISO": ["Done", "Pending Transfer"],
+           "PJM": ["Under Construction", "Engineering and Procurement", "Confirmed", "Pending"]}
+#: Stages of regions that list one: those that make a record actionable, and nearly certain.
+ACTIONABLE = {"MISO": ["Phase 2", "Phase 3"], "SPP": ["DISIS STAGE", "FACILITY STUDY STAGE"],
+              "ERCOT": ["SS Completed, FIS Started, No IA", "SS Completed, FIS Completed, No IA"],
+              "NYISO": ["6", "7", "8", "9", "10"]}
+NEARLY_CERTAIN = {"MISO": ["GIA"], "SPP": ["IA PENDING", "IA FULLY EXECUTED/ON SCHEDULE"],
+                  "NYISO": ["11", "12", "13", "15", "11C", "12C", "13C", "15C"]}
+#: What a finished study or agreement is called in regions that list both.
+FINISHED = {"CAISO": ["Executed", "Complete"], "PJM": ["Document Posted"], "ISONE": ["Document Posted", "Executed"]}
+
+
+def build_outlook(answers: DataFrame) -> DataFrame:
+    """Count and megawatts of active, actionable and nearly certain records per region and resource class."""
+    record = answers.where(F.col("source").isin(*REGIONS) & F.col("answer").isNotNull()).select(
+        F.col("source").alias("region"), F.from_json("answer", "map<string,string>").alias("record"))
+
+    def field(columns: Mapping[str, str]):
+        return trim_all(F.try_element_at("record", vocab.lookup(F.col("region"), columns)))
+
+    def standard(name):
+        return field({region: rules.columns[name] for region, rules in REGIONS.items() if name in rules.columns})
+
+    def listed(column: str, values: Mapping[str, Sequence[str]]):
+        own = [(F.col("region") == region) & F.col(column).isin(*[v.lower() for v in few]) for region, few in values.items()]
+        return F.coalesce(F.greatest(*own), F.lit(False))
+
+    rows = record.select(
+        "region", vocab.resource_class(vocab.map_vocabulary(vocab.combine_resource(standard("resource")), on_unknown="pass"))
+        .alias("resource_class"), F.coalesce(standard("capacity_mw").try_cast("double"), F.lit(0.0)).alias("mw"),
+        F.lower(standard("status")).alias("status"), F.lower(standard("interconnection_status")).alias("stage"),
+        *[F.lower(field({region: both[k] for region, both in STAGES.items()})).alias(name)
+          for k, name in enumerate(("study", "agreement"))])
+    signed = F.coalesce((F.col("region") == "ERCOT") & F.col("stage").endswith(", ia"), F.lit(False))
+    agreed = listed("agreement", FINISHED)
+    active = rows.where((F.col("status") == "active") | listed("status", WAITING)).select("*", F.lit(True).alias("active"), (
+        listed("stage", ACTIONABLE) | (listed("study", FINISHED) & ~agreed)).alias("actionable"), (
+        listed("stage", NEARLY_CERTAIN) | signed | agreed).alias("nearly_certain"))
+    return active.groupBy("region", "resource_class").agg(*[
+        x for name in ("active", "actionable", "nearly_certain")
+        for x in (F.count_if(name).alias(f"n_{name}"), F.sum(F.when(F.col(name), F.col("mw")).otherwise(0.0)).alias(f"{name}_mw"))])
+
+
+def regional_queue_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Active, actionable and nearly certain megawatts in the seven regional queues."""
+    return build_outlook(read_table(spark, root, "source_answers"))

@@ -99,3 +99,21 @@ def test_overlay_area_on_spark(spark):
     assert got["z1"].covered_share == pytest.approx(0.5)
     assert got["z2"].covered_km2 == 0 and got["z2"].covered_share == 0
     assert got["z3"].covered_share == pytest.approx(1.0)
+
+
+def test_crowded_cell_is_split(monkeypatch):
+    """Thousands of edges, with borders that many shapes share, and shapes that hide others."""
+    n = 20_000
+    turn = np.linspace(0, 2 * math.pi, n + 1)
+    zone = edges((5 + 4 * np.cos(turn), 5 + 4 * np.sin(turn)))
+    half = edges((5 + 2 * np.cos(turn), 5 + 2 * np.sin(turn)))
+    columns = [edges(rect(1 + k % 3, 0, 2 + k % 3, 10)) for k in range(150)]
+    swept = []
+    sweep = overlay._sweep
+    monkeypatch.setattr(overlay, "_sweep", lambda e, *rest: swept.append(len(e)) or sweep(e, *rest))
+    area, covered = overlay.cell_areas(zone, [half, *columns], 0, 10, 0, 10)
+    assert area == pytest.approx(16 * math.pi, rel=1e-6) and max(swept) <= overlay.MANY
+    # the columns cover the zone up to x = 4, one unit left of its centre; the small disc adds its part beyond
+    left = 16 * math.acos(1 / 4) - math.sqrt(15)
+    small = 4 * math.pi - (4 * math.acos(1 / 2) - math.sqrt(3))
+    assert covered == pytest.approx(left + small, rel=1e-6)
