@@ -3,6 +3,8 @@
 Each document is measured once. A host's failure rate for a rule is shrunk towards the rate
 of all hosts by a beta prior fitted to them, so that a host with few documents is not
 condemned for one of them. Documents of hosts that still fail too often are dropped as well.
+Some signs of a bad page are no proof: a good page may hold a table of symbols. They count
+against a document only if its host shows them regularly.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from .tables import read
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-#: Rules by name, on the counts above. Every rule is judged for documents and for hosts.
+#: Rules by name, on the counts above, that fail a document by themselves.
 RULES = {"too_short": "n_words < 10", "too_repetitive": "100 * n_repeat_words > 20 * n_words"}
+#: Signs that fail a document only on a host that shows them regularly.
+SIGNS = {"many_symbols": "10 * n_symbols > n_words", "repeated_lines": "n_dup_lines > 2"}
 
 
 def _repeats(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,19 +72,19 @@ def _measured(batches):
 
 
 def judge_hosts(measured: DataFrame, host_column: str, max_rate: float) -> DataFrame:
-    """One row per host: its documents, each rule's shrunk failure rate, and ``host_failed``.
+    """One row per host: its documents, the shrunk rate of each rule and sign, and ``host_failed``.
 
     The beta prior has the mean of the host rates, and the strength at which their spread is
     what the prior and the number of documents explain (method of moments).
     """
     hosts = materialize(measured.groupBy(host_column).agg(
-        F.count(F.lit(1)).alias("n_docs"), *(F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in RULES.items())))
-    rates = {name: F.col(name) / F.col("n_docs") for name in RULES}
+        F.count(F.lit(1)).alias("n_docs"), *(F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in (RULES | SIGNS).items())))
+    rates = {name: F.col(name) / F.col("n_docs") for name in RULES | SIGNS}
     fit = hosts.agg(F.avg(1 / F.col("n_docs")).alias("inverse"), *(
         f(rate).alias(f"{name}_{kind}") for name, rate in rates.items()
         for kind, f in (("mean", F.avg), ("spread", F.var_pop)))).first()
     shrunk = {}
-    for name in RULES:
+    for name in rates:
         mean, spread = fit[f"{name}_mean"] or 0.0, fit[f"{name}_spread"] or 0.0
         noise = mean * (1 - mean)
         beyond = spread - noise * (fit["inverse"] or 0.0)
@@ -91,9 +95,12 @@ def judge_hosts(measured: DataFrame, host_column: str, max_rate: float) -> DataF
 
 
 def apply_rules(docs: DataFrame, id_column: str = "doc_id", host_column: str = "source",
-                max_host_rate: float = 0.5) -> DataFrame:
+                max_host_rate: float = 0.5, max_sign_rate: float = 0.01) -> DataFrame:
     """Counts of every document, ``base_failed`` by its own rules, its host's rates, and ``kept``.
 
+    A host fails if a rule or sign holds for more than ``max_host_rate`` of its documents. A sign is
+    forgiven where it holds for at most ``max_sign_rate`` of them.
+
     A null or empty text has no words and fails. Documents without a host form one host.
     Repeated rows each count. An empty table gives an empty result.
     """
@@ -102,9 +109,10 @@ def apply_rules(docs: DataFrame, id_column: str = "doc_id", host_column: str = "
         _measured, ", ".join([*kinds, *(f"{c} long" for c in COUNTS)])))
     hosts = judge_hosts(measured, host_column, max_host_rate).withColumnRenamed(host_column, "of")
     failed = F.expr(" or ".join(f"({rule})" for rule in RULES.values()))
+    shown = F.expr(" or ".join(f"({sign} and {name}_rate > {max_sign_rate})" for name, sign in SIGNS.items()))
     return (measured.join(hosts, F.col(host_column).eqNullSafe(F.col("of")))
-            .select(id_column, *COUNTS, failed.alias("base_failed"), *(f"{name}_rate" for name in RULES),
-                    "host_failed", (~failed & ~F.col("host_failed")).alias("kept")))
+            .select(id_column, *COUNTS, failed.alias("base_failed"), *(f"{name}_rate" for name in RULES | SIGNS),
+                    "host_failed", (~failed & ~F.col("host_failed") & ~shown).alias("kept")))
 
 
 def host_rules(spark: SparkSession, root: str) -> DataFrame:

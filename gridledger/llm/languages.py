@@ -12,8 +12,8 @@ from .tables import fold, labelled_sample, read
 
 UNKNOWN = "und"
 BITS = 12
-#: Labelled documents that the weights are fitted on.
-SAMPLE = 4000
+#: Labelled documents that the weights are fitted on, and how many of each language come first.
+SAMPLE, RESERVE = 4000, 50
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -69,8 +69,8 @@ def identify_languages(docs: DataFrame, learn: DataFrame, id_column: str = "doc_
     """
     count = ngrams.characters(bits=BITS)
     idf = ngrams.inverse_frequencies(learn, count, 1 << BITS)
-    rows = sorted(labelled_sample(learn, learn.select(id_column, label_column), id_column, label_column, sample)
-                  .collect(), key=lambda r: (str(r[0]), r.text))
+    rows = sorted(labelled_sample(learn, learn.select(id_column, label_column), id_column, label_column, sample,
+                                  RESERVE).collect(), key=lambda r: str(r[0]))
     names = sorted({r.label for r in rows})
     model = None
     if names:

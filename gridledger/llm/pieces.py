@@ -5,9 +5,9 @@ paths to all positions from which a piece may still start run through one bounda
 up to it are final and leave the window. Memory so depends on the longest piece and not on
 the text.
 
-No piece of the usual vocabularies continues over a space or a line feed, so paths always
-meet there. Texts are cut at these places first, and each distinct cut is searched once and
-remembered.
+No piece of the usual vocabularies continues over a space or a line feed, so all paths meet there
+at once. Texts reach the search in cuts that end at these places. When it stands at such a place
+with an empty window and has seen the next cut before, it takes the ids it found then.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import chain
 from math import inf
 
 import numpy as np
@@ -32,8 +33,6 @@ SPACE = "▁"
 LITERAL = "\ud800"
 #: Distinct cuts remembered by a worker.
 REMEMBERED = 150_000
-#: Cuts up to this length fit in one window.
-SHORT = 64
 
 
 @dataclass
@@ -50,7 +49,7 @@ class Vocabulary:
     unknown_score: float = 0.0
     cuts: re.Pattern | None = None
     #: Ids of the distinct cuts searched so far; a worker keeps them from task to task.
-    known: dict[str, bytes] = field(default_factory=dict)
+    known: dict[str, list[int]] = field(default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.ids), default=1)
@@ -117,16 +116,25 @@ def _path(text: str, end: int, back: list, vocabulary: Vocabulary) -> list[int]:
     return found
 
 
-def search(chunks: Iterable[str], vocabulary: Vocabulary) -> Iterator[list[int]]:
-    """Yield lists of ids of the best-scoring pieces of a text that comes in chunks."""
+def search(chunks: Iterable[str], vocabulary: Vocabulary, apart: bool = False) -> Iterator[list[int]]:
+    """Yield lists of ids of the best-scoring pieces of a text that comes in chunks.
+
+    ``apart`` promises that no piece continues from one chunk into the next.
+    """
     reach, text, score, back, at = vocabulary.longest, "", [0.0], [(0, 0)], 0
+    known = vocabulary.known
     for chunk in chunks:
+        if apart:
+            ids = known.get(chunk)
+            if ids is not None:
+                yield ids
+                continue
         for k in range(0, len(chunk), 4 * reach):
             more = chunk[k:k + 4 * reach]
             text += more
             score += [-inf] * len(more)
             back += [(0, 0)] * len(more)
-            last = len(text) - reach
+            last = len(text) if apart and k + len(more) == len(chunk) else len(text) - reach
             if last <= at:
                 continue
             _advance(text, at, last, score, back, vocabulary)
@@ -138,7 +146,12 @@ def search(chunks: Iterable[str], vocabulary: Vocabulary) -> Iterator[list[int]]
                 live.add(back[far][0])
             (met,) = live
             if met:
-                yield _path(text, met, back, vocabulary)
+                ids = _path(text, met, back, vocabulary)
+                yield ids
+                if apart and met == len(chunk):
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    known[chunk] = ids
                 text, at, score = text[met:], at - met, [s - score[met] for s in score[met:]]
                 back = [(start - met, piece) for start, piece in back[met:]]
     _advance(text, at, len(text), score, back, vocabulary)
@@ -149,27 +162,10 @@ def encode(text: str, vocabulary: Vocabulary) -> bytes:
     """Ids of a text as 32-bit integers."""
     if not text:
         return b""
-    known = vocabulary.known
     text = SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)
-    cuts = vocabulary.cuts.findall(text) if vocabulary.cuts else [text]
-    found = list(map(known.get, cuts))
-    for k, ids in enumerate(found):
-        if ids is None:
-            cut = cuts[k]
-            ids = known.get(cut)
-            if ids is None:
-                n = len(cut)
-                if n <= SHORT:
-                    score, back = [0.0] + [-inf] * n, [(0, 0)] * (n + 1)
-                    _advance(cut, 0, n, score, back, vocabulary)
-                    ids = array("i", _path(cut, n, back, vocabulary)).tobytes()
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[cut] = ids
-                else:
-                    ids = array("i", [k for part in search([cut], vocabulary) for k in part]).tobytes()
-            found[k] = ids
-    return b"".join(found)
+    cuts = vocabulary.cuts
+    found = search(cuts.findall(text), vocabulary, apart=True) if cuts else search([text], vocabulary)
+    return array("i", chain.from_iterable(found)).tobytes()
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:

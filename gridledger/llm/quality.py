@@ -55,7 +55,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, id_column: str = "doc_id
     """
     count = ngrams.shapes(bits=BITS)
     idf = ngrams.inverse_frequencies(docs, count, 1 << BITS)
-    rows = labelled_sample(docs, labelled, id_column, label_column, sample).collect()
+    rows = sorted(labelled_sample(docs, labelled, id_column, label_column, sample).collect(), key=lambda r: str(r[0]))
     features = ngrams.weigh_all([r.text for r in rows], count, idf)
     axes = latent_axes(features)
     shared = docs.sparkSession.sparkContext.broadcast(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridledger.llm import (components, hosts, languages, licenses, mixing, near_duplicates, passages, pieces, quality,
-                            toxicity, vector_links)
+                            tables, toxicity, vector_links)
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_words string, found string"
 
@@ -163,6 +163,30 @@ def test_bad_host_takes_its_documents_along(spark):
     assert got[900].too_short_rate < 1
 
 
+def test_signs_count_where_a_host_shows_them_regularly(spark):
+    plain = " ".join(f"w{k}" for k in range(30))
+    table = plain + " | | | | |"
+    rows = [(k, table if k == 0 else plain, "careful") for k in range(300)]
+    rows += [(1000 + k, table if k % 4 == 0 else plain, "sloppy") for k in range(300)]
+    got = {r.doc_id: r for r in hosts.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(r.kept == (k < 1000 or k % 4 != 0) and not r.base_failed for k, r in got.items())
+
+
+def test_samples_hold_rare_labels_and_one_text_for_each_id(spark):
+    rows = [(k % 500, f"text {k}", "common" if k % 500 else "rare") for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = tables.labelled_sample(docs, docs.select("doc_id", "lang"), "doc_id", "lang", 40, reserve=5).collect()
+    assert len(got) == len({r.doc_id for r in got}) == 40 and (0, "text 0", "rare") in {tuple(r) for r in got}
+
+
+def test_search_keeps_a_short_window(monkeypatch):
+    vocabulary = pieces.Vocabulary({"ab": (0, -1.0), "a": (1, -2.0), "b": (2, -2.0), "▁": (3, -1.0)}, [b"ab", b"a", b"b", b" "], [4] * 256, 4)
+    windows, advance = [], pieces._advance
+    monkeypatch.setattr(pieces, "_advance", lambda text, *rest: windows.append(len(text)) or advance(text, *rest))
+    ids = np.frombuffer(pieces.encode("ab" * 5000 + " ab", vocabulary), np.int32)
+    assert ids.tolist() == [3] + [0] * 5000 + [3, 0] and 0 < max(windows) <= 6 * vocabulary.longest
+
+
 def test_mixing_fills_up_to_the_caps(spark):
     rows = [(k, "w " * 50, "a") for k in range(4)] + [(10 + k, "w " * 50, "b") for k in range(60)] + [(99, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
