@@ -18,7 +18,6 @@ from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
-from itertools import chain
 from math import inf
 
 import numpy as np
@@ -49,7 +48,7 @@ class Vocabulary:
     unknown_score: float = 0.0
     cuts: re.Pattern | None = None
     #: Ids of the distinct cuts searched so far; a worker keeps them from task to task.
-    known: dict[str, list[int]] = field(default_factory=dict)
+    known: dict[str, array] = field(default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.ids), default=1)
@@ -116,8 +115,8 @@ def _path(text: str, end: int, back: list, vocabulary: Vocabulary) -> list[int]:
     return found
 
 
-def search(chunks: Iterable[str], vocabulary: Vocabulary, apart: bool = False) -> Iterator[list[int]]:
-    """Yield lists of ids of the best-scoring pieces of a text that comes in chunks.
+def search(chunks: Iterable[str], vocabulary: Vocabulary, apart: bool = False) -> Iterator[array]:
+    """Yield the ids of the best-scoring pieces of a text that comes in chunks.
 
     ``apart`` promises that no piece continues from one chunk into the next.
     """
@@ -139,14 +138,14 @@ def search(chunks: Iterable[str], vocabulary: Vocabulary, apart: bool = False) -
                 continue
             _advance(text, at, last, score, back, vocabulary)
             at = last
-            live = {p for p in range(at, len(text) + 1) if score[p] > -inf}
+            live = {last} if last == len(text) else {p for p in range(at, len(text) + 1) if score[p] > -inf}
             while len(live) > 1:  # step the furthest path back until all have met
                 far = max(live)
                 live.remove(far)
                 live.add(back[far][0])
             (met,) = live
             if met:
-                ids = _path(text, met, back, vocabulary)
+                ids = array("i", _path(text, met, back, vocabulary))
                 yield ids
                 if apart and met == len(chunk):
                     if len(known) >= REMEMBERED:
@@ -155,7 +154,7 @@ def search(chunks: Iterable[str], vocabulary: Vocabulary, apart: bool = False) -
                 text, at, score = text[met:], at - met, [s - score[met] for s in score[met:]]
                 back = [(start - met, piece) for start, piece in back[met:]]
     _advance(text, at, len(text), score, back, vocabulary)
-    yield _path(text, len(text), back, vocabulary)
+    yield array("i", _path(text, len(text), back, vocabulary))
 
 
 def encode(text: str, vocabulary: Vocabulary) -> bytes:
@@ -165,7 +164,7 @@ def encode(text: str, vocabulary: Vocabulary) -> bytes:
     text = SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)
     cuts = vocabulary.cuts
     found = search(cuts.findall(text), vocabulary, apart=True) if cuts else search([text], vocabulary)
-    return array("i", chain.from_iterable(found)).tobytes()
+    return b"".join(found)
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
