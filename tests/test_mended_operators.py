@@ -91,3 +91,21 @@ def test_unset_folder_is_an_error_on_a_cluster():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(Session)
+
+
+def test_reconciled_locations_keep_a_small_plan(spark):
+    from gridledger.plans import snapshots
+    latest = spark.createDataFrame(
+        [(1, "Onshore", "Iowa", "Adair", 0.5, 0.5), (2, "Onshore", "Iowa", "", 0.5, 0.5), (3, "Onshore", "Iowa", "Adair;Clay", 9.0, 9.0)],
+        "proj_id long, PhaseType string, States string, Counties string, Latitude double, Longitude double")
+    gazetteer = spark.createDataFrame(
+        [("19", "Iowa", "IA", "Adair County", "county", "Adair County", "19001"), ("19", "Iowa", "IA", "Iowa", "state", None, None)],
+        "state_id_fips string, state_name string, state_abbrev string, place_name string, place_type string, "
+        "county_name string, county_id_fips string")
+    shapes = spark.createDataFrame([("19003", [0.0, 1.0, 1.0, 0.0, 0.0], [0.0, 0.0, 1.0, 1.0, 0.0])],
+                                   "county_id_fips string, ring_lon array<double>, ring_lat array<double>")
+    found = snapshots.build_reconciled(latest, gazetteer, shapes)
+    assert {r.proj_id: (r.county_id_fips, r.latitude) for r in found.collect()} == {
+        1: ("19001", 0.5), 2: ("19003", 0.5), 3: ("19001", None)}
+    # projects and names are read for the rows and for their points, and the shapes once
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 5
