@@ -109,3 +109,26 @@ def test_reconciled_locations_keep_a_small_plan(spark):
         1: ("19001", 0.5), 2: ("19003", 0.5), 3: ("19001", None)}
     # projects and names are read for the rows and for their points, and the shapes once
     assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 5
+
+
+def test_regions_and_places_go_to_the_rows(spark):
+    from gridledger.plans.generators import build_history
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, "a", day, None, "OP", 1.0, "Iowa", "Adair", None, "MISO ", "MISO"), (2, "a", day, None, "OP", 1.0, "IA", None, "19003", "MISO", None),
+            (3, "a", day, None, "OP", 1.0, None, None, None, None, None)]
+    changelog = spark.createDataFrame(rows, "plant_id_eia long, generator_id string, report_date timestamp_ntz, valid_until_date timestamp_ntz, "
+                                      "operational_status_code string, capacity_mw double, state string, county string, county_id_fips string, "
+                                      "balancing_authority_code_eia string, iso_rto_code string")
+    gazetteer = spark.createDataFrame([("19", "Iowa", "IA", "Adair County", "county", "Adair County", "19001")],
+                                      "state_id_fips string, state_name string, state_abbrev string, place_name string, place_type string, "
+                                      "county_name string, county_id_fips string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        history = build_history(changelog, gazetteer)
+        assert {r.plant_id_eia: (r.county_id_fips, r.iso_region) for r in history.collect()} == {
+            1: ("19001", "MISO"), 2: ("19003", "MISO"), 3: (None, None)}
+        # a join by a few authorities or counties would gather most rows in a few tasks
+        assert "SortMergeJoin" not in history._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
