@@ -132,3 +132,11 @@ def test_regions_and_places_go_to_the_rows(spark):
         assert "SortMergeJoin" not in history._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_status_series_writes_only_what_it_reads(spark, sf0001, monkeypatch):
+    from gridledger.plans import generators
+    written, write = [], generators.materialize
+    monkeypatch.setattr(generators, "materialize", lambda df: written.append(df.columns) or write(df))
+    assert generators.generator_status_timeseries_mart(spark, sf0001).count() > 0
+    assert written[-1] == [*generators.GENERATOR_KEY, "valid_until_date", "status_code", "capacity_mw"]
