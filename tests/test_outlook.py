@@ -122,3 +122,10 @@ def test_siting_profile(spark):
         table([("01001", True, 30), ("01001", None, 10), ("01001", True, None), ("01003", True, 0)], "is_disadvantaged boolean, total_population long"))
     assert {tuple(r) for r in found.collect()} == {("01001", 3.0, True, None, None, None, 0.75), ("01003", None, None, 0.5, False, None, None),
                                                    ("01005", None, False, None, None, 9.0, None)}
+
+
+def test_first_cubes_shrink_as_sites_grow():
+    for n in (0, 1, 30, 10_000, 1_000_000):
+        edges = spatial._cube_edges(n)
+        assert edges[-1] >= 2 and edges == sorted(edges)
+        assert edges[0] <= 0.1 and n * edges[0] ** 2 <= 5
