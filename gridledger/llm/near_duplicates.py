@@ -9,7 +9,10 @@ of copies at once. Members of large nodes that still hold several groups
 * branch again, by ``BRANCHES`` of their smallest shingles, chosen among those that few members
   have, so that every new node is small;
 * are compared with the node's ``PIVOTS`` most central members, those with the most shingles
-  that many others have too. That joins texts that are similar only in what they all share.
+  that many others have too. That joins most texts that are similar only in what they all share.
+
+Whoever may still miss a partner in a large node is then compared with all members of other
+groups there, tile against tile, so no node is too large for a pair to be found.
 
 What keeps it small at scale:
 
@@ -42,6 +45,8 @@ BLOCK = 48
 SAMPLE = 64
 BRANCHES = 16
 PIVOTS = 8
+#: Members of a large node in one tile; a task compares two tiles at once.
+TILE = 512
 
 
 def shingle_sets(texts: pa.Array, gram: int) -> list[np.ndarray]:
@@ -180,6 +185,36 @@ def _blocks(mixed: DataFrame, pivot: Column, pivots: int = 1) -> DataFrame:
             .select("set_key", "root", "lowest", F.xxhash64("path", "part").alias("block")))
 
 
+def _unmet(large: DataFrame) -> DataFrame:
+    """Members of large nodes, in those nodes where they must meet a partner they have not met yet.
+
+    Such partners share ``COMPANY`` nodes or more, all of them large. So they share one even if
+    each member leaves its ``COMPANY`` - 1 largest nodes, and members of fewer nodes have none."""
+    nodes = F.sort_array(F.collect_list(F.struct("n", "path")))
+    return (large.groupBy("set_key").agg(F.first("lowest").alias("lowest"), nodes.alias("nodes"))
+            .where(F.size("nodes") >= COMPANY)
+            .select("set_key", "lowest", F.explode(F.slice("nodes", F.lit(1), F.size("nodes") - (COMPANY - 1))).alias("node"))
+            .select("set_key", "lowest", "node.path"))
+
+
+def _tiles(mixed: DataFrame) -> DataFrame:
+    """Deal each node's members into tiles, and pair the tiles so that any two members of different
+    groups meet in a block. Large groups have tiles of their own, which are not paired with each other."""
+    held = mixed.groupBy(F.col("path").alias("of"), F.col("root").alias("group")).agg(F.count(F.lit(1)).alias("held"))
+    tile = (F.when(F.col("held") > TILE, F.xxhash64("root", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("held") / TILE))))
+            .otherwise(F.pmod(F.xxhash64("root"), F.ceil(F.col("n") / TILE))))
+    dealt = materialize(mixed.join(held, (F.col("path") == F.col("of")) & (F.col("root") == F.col("group")))
+                        .select("set_key", "root", "lowest", "path", tile.alias("tile")))
+    tiles = dealt.groupBy("path", "tile").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    one, two = tiles.alias("one"), tiles.alias("two")
+    one_group = (F.col("one.low") == F.col("two.high")) & (F.col("one.high") == F.col("two.low"))
+    pairs = (one.join(two, (F.col("one.path") == F.col("two.path")) & (F.col("one.tile") <= F.col("two.tile")) & ~one_group)
+             .select(F.col("one.path").alias("of"), F.xxhash64("one.path", "one.tile", "two.tile").alias("block"),
+                     F.explode(F.array_distinct(F.array("one.tile", "two.tile"))).alias("part")))
+    return (dealt.join(pairs, (F.col("path") == F.col("of")) & (F.col("tile") == F.col("part")))
+            .select("set_key", "root", "lowest", "block"))
+
+
 def _sample(gram: int):
     """The ``SAMPLE`` smallest shingles of each text, under one hash for all."""
     def run(batches):
@@ -242,8 +277,9 @@ def _grouped(docs: DataFrame, id_column: str, gram: int, percent: int) -> DataFr
     texts = materialize(keyed.join(sought, F.col(id_column).eqNullSafe(F.col("_id"))
                                    & (F.col("text_key") == F.col("_key"))).select("set_key", "lowest", "text"))
 
-    members = texts.select("set_key", "lowest", F.posexplode(F.slice("lowest", 1, TREES)).alias("tree", "low")).select(
+    every = texts.select("set_key", "lowest", F.posexplode("lowest").alias("tree", "low")).select(
         "set_key", "lowest", F.xxhash64("tree", "low").alias("path"), "tree")
+    members = every.where(F.col("tree") < TREES)
 
     def join_groups(blocks: DataFrame, roots: DataFrame | None) -> DataFrame:
         chosen = (blocks.repartition("block").sortWithinPartitions("block", "set_key")
@@ -273,6 +309,14 @@ def _grouped(docs: DataFrame, id_column: str, gram: int, percent: int) -> DataFr
         mixed = (_mixed(large.select("set_key", "lowest", "path"), roots)
                  .join(pivots, (F.col("path") == F.col("of")) & (F.col("set_key") == F.col("pivot")), "left"))
         roots = join_groups(_blocks(mixed, F.col("pivot").isNotNull(), PIVOTS), roots)
+        large = materialize(_mixed(large.select("set_key", "lowest", "path"), roots))
+    if not large.isEmpty():
+        others = every.where(F.col("tree") >= TREES).drop("tree").join(large.select("set_key"), "set_key", "left_semi")
+        mixed = materialize(_mixed(others, roots))
+        roots = join_groups(_blocks(mixed.where(F.col("n") <= BLOCK), first), roots)
+        large = large.select("set_key", "lowest", "path").union(
+            mixed.where(F.col("n") > BLOCK).select("set_key", "lowest", "path"))
+        roots = join_groups(_tiles(materialize(_mixed(_unmet(_mixed(large, roots)), roots))), roots)
 
     groups = vertices.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", F.coalesce("root", "set_key").alias("root"), F.col(f"first.{id_column}").alias("_id"))

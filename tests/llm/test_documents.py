@@ -97,6 +97,23 @@ def test_near_duplicates(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_that_share_only_frequent_passages(spark):
+    """Texts made of 16 of 32 passages, each of which stands in some 600 texts. Two are linked if 15 agree."""
+    rng = np.random.default_rng(3)
+    made = rng.integers(0, 2, (600, 16))
+    twins = made.copy()
+    twins[np.arange(600), rng.integers(0, 16, 600)] += 1
+    made = np.vstack([made, twins % 2])
+    texts = [" ".join(f"p{slot}v{kind}w{k}" for slot, kind in enumerate(row) for k in range(10)) for row in made.tolist()]
+    near = (made[:, None] == made[None, :]).sum(axis=2) >= 15
+    expected, before = np.arange(len(made)), None
+    while before is None or (before != expected).any():
+        before, expected = expected, np.where(near, expected[None, :], len(made)).min(axis=1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [got[k] for k in range(len(made))] == expected.tolist()
+
+
 def test_near_duplicates_among_many_that_share_a_passage(spark):
     rng = random.Random(4)
     passage, texts = [f"p{k}" for k in range(100)], []
