@@ -60,6 +60,15 @@ def test_asof_nearest_matches_brute_force(spark):
         assert got[(k, t, tag)] == (best[1], best[2])
 
 
+def test_asof_nearest_deals_large_tables_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(temporal, "ASOF_TASK_ROWS", 10, raising=False)
+    left = spark.createDataFrame([(k % 30, D(2020, 1 + k % 12, 1)) for k in range(120)], "k int, t timestamp_ntz")
+    right = spark.createDataFrame([(k, D(2020, 6, 1), "s") for k in range(30)], "k int, t timestamp_ntz, status string")
+    got = temporal.asof_join_nearest(left, right.hint("merge"), "k", "t", "m")
+    assert got.where("m = timestamp_ntz'2020-06-01' and status = 's'").count() == 120
+    assert got.rdd.getNumPartitions() == 12
+
+
 def test_interval_period_ends_matches_brute_force(spark):
     rows = [("a", D(2020, 1, 1), D(2020, 9, 30)), ("b", D(2020, 4, 1), None), ("c", D(2020, 2, 1), D(2020, 2, 28)),
             ("d", D(2021, 3, 1), D(2021, 3, 31))]
