@@ -6,8 +6,8 @@ up to it are final and leave the window. Memory so depends on the longest piece
 the text.
 
 No piece of the usual vocabularies continues over a space or a line feed, so all paths meet there
-at once. Texts reach the search in cuts that end at these places. When it stands at such a place
-with an empty window and has seen the next cut before, it takes the ids it found then.
+at once. Texts are cut at these places, and each cut is searched by itself, unless its ids are
+remembered. Only a cut longer than a window needs the streaming search.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from .tables import read
 SPACE = "▁"
 #: Stands for a literal U+2581 of a text while spaces are written as U+2581; no text can hold it.
 LITERAL = "\ud800"
-#: Distinct cuts remembered by a worker.
-REMEMBERED = 150_000
+#: Distinct cuts a worker remembers, and as many again that it met before them.
+REMEMBERED = 100_000
 
 
 @dataclass
@@ -43,16 +43,22 @@ class Vocabulary:
     byte_ids: list[int]
     unknown: int
     longest: int = 0
-    #: Every piece, and null for every other beginning of one.
-    starts: dict[str, tuple[int, float] | None] = field(default_factory=dict)
+    #: For each character a piece may begin with: what may follow it, and the id (or -1) and score of
+    #: the piece that ends with it.
+    tree: dict[str, tuple[dict, int, float]] = field(default_factory=dict)
     unknown_score: float = 0.0
     cuts: re.Pattern | None = None
     #: Ids of the distinct cuts searched so far; a worker keeps them from task to task.
-    known: dict[str, array] = field(default_factory=dict)
+    known: dict[str, bytes] = field(default_factory=dict)
+    older: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.ids), default=1)
-        self.starts = {p[:k]: None for p in self.ids for k in range(1, len(p))} | self.ids
+        for piece, (number, score) in sorted(self.ids.items()):  # a piece comes before those it begins
+            level = self.tree
+            for character in piece[:-1]:
+                level = level.setdefault(character, ({}, -1, 0.0))[0]
+            level[piece[-1]] = {}, number, score
         self.unknown_score = min((s for _, s in self.ids.values()), default=0.0) - 10
         if not any(SPACE in p.lstrip(SPACE) for p in self.ids):
             apart = "".join(c for c in "\n\t\r" if not any(c in p for p in self.ids))
@@ -81,23 +87,21 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 def _advance(text: str, at: int, last: int, score: list, back: list, vocabulary: Vocabulary) -> None:
     """Extend the best paths from the positions ``at`` to ``last`` by every piece that starts there."""
-    get, ends = vocabulary.starts.get, range(1, len(text) + 1)
-    while at < last:
-        here, single = score[at], False
-        for end in ends[at:]:
-            piece = get(text[at:end], False)
-            if piece:
-                total = here + piece[1]
-                if total > score[end]:
-                    score[end] = total
-                    back[end] = at, piece[0]
-                if end == at + 1:
-                    single = True
-            elif piece is False:
+    tree, unknown = vocabulary.tree, vocabulary.unknown_score
+    for start in range(at, last):
+        here, end, level = score[start], start, tree
+        for character in text[start:start + vocabulary.longest]:
+            step = level.get(character)
+            if step is None:
                 break
-        at += 1
-        if not single and here + vocabulary.unknown_score > score[at]:
-            score[at], back[at] = here + vocabulary.unknown_score, (at - 1, -1)
+            level, piece, gain = step
+            end += 1
+            if piece >= 0 and here + gain > score[end]:
+                score[end] = here + gain
+                back[end] = start, piece
+        single = tree.get(text[start])
+        if (single is None or single[1] < 0) and here + unknown > score[start + 1]:
+            score[start + 1], back[start + 1] = here + unknown, (start, -1)
 
 
 def _path(text: str, end: int, back: list, vocabulary: Vocabulary) -> list[int]:
@@ -115,56 +119,59 @@ def _path(text: str, end: int, back: list, vocabulary: Vocabulary) -> list[int]:
     return found
 
 
-def search(chunks: Iterable[str], vocabulary: Vocabulary, apart: bool = False) -> Iterator[array]:
-    """Yield the ids of the best-scoring pieces of a text that comes in chunks.
-
-    ``apart`` promises that no piece continues from one chunk into the next.
-    """
+def search(chunks: Iterable[str], vocabulary: Vocabulary) -> Iterator[array]:
+    """Yield the ids of the best-scoring pieces of a text that comes in chunks."""
     reach, text, score, back, at = vocabulary.longest, "", [0.0], [(0, 0)], 0
-    known = vocabulary.known
     for chunk in chunks:
-        if apart:
-            ids = known.get(chunk)
-            if ids is not None:
-                yield ids
-                continue
         for k in range(0, len(chunk), 4 * reach):
             more = chunk[k:k + 4 * reach]
             text += more
             score += [-inf] * len(more)
             back += [(0, 0)] * len(more)
-            last = len(text) if apart and k + len(more) == len(chunk) else len(text) - reach
+            last = len(text) - reach
             if last <= at:
                 continue
             _advance(text, at, last, score, back, vocabulary)
             at = last
-            live = {last} if last == len(text) else {p for p in range(at, len(text) + 1) if score[p] > -inf}
+            live = {p for p in range(at, len(text) + 1) if score[p] > -inf}
             while len(live) > 1:  # step the furthest path back until all have met
                 far = max(live)
                 live.remove(far)
                 live.add(back[far][0])
             (met,) = live
             if met:
-                ids = array("i", _path(text, met, back, vocabulary))
-                yield ids
-                if apart and met == len(chunk):
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[chunk] = ids
+                yield array("i", _path(text, met, back, vocabulary))
                 text, at, score = text[met:], at - met, [s - score[met] for s in score[met:]]
                 back = [(start - met, piece) for start, piece in back[met:]]
     _advance(text, at, len(text), score, back, vocabulary)
     yield array("i", _path(text, len(text), back, vocabulary))
 
 
+def _encode_cut(cut: str, vocabulary: Vocabulary) -> bytes:
+    """Ids of a cut, which are remembered if it fits a window."""
+    if len(cut) > 4 * vocabulary.longest:
+        return b"".join(search([cut], vocabulary))
+    ids = vocabulary.older.get(cut)
+    if ids is None:
+        score, back = [0.0] + [-inf] * len(cut), [(0, 0)] * (len(cut) + 1)
+        _advance(cut, 0, len(cut), score, back, vocabulary)
+        ids = array("i", _path(cut, len(cut), back, vocabulary)).tobytes()
+    if len(vocabulary.known) >= REMEMBERED:
+        vocabulary.older = vocabulary.known.copy()
+        vocabulary.known.clear()
+    vocabulary.known[cut] = ids
+    return ids
+
+
 def encode(text: str, vocabulary: Vocabulary) -> bytes:
     """Ids of a text as 32-bit integers."""
     if not text:
         return b""
     text = SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)
-    cuts = vocabulary.cuts
-    found = search(cuts.findall(text), vocabulary, apart=True) if cuts else search([text], vocabulary)
-    return b"".join(found)
+    if not vocabulary.cuts:
+        return b"".join(search([text], vocabulary))
+    known = vocabulary.known
+    return b"".join([known.get(cut) or _encode_cut(cut, vocabulary) for cut in vocabulary.cuts.findall(text)])
 
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:

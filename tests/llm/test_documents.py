@@ -204,6 +204,17 @@ def test_search_keeps_a_short_window(monkeypatch):
     assert ids.tolist() == [3] + [0] * 5000 + [3, 0] and 0 < max(windows) <= 6 * vocabulary.longest
 
 
+def test_frequent_words_are_searched_once(monkeypatch):
+    vocabulary = pieces.Vocabulary({"a": (0, -2.0), "ab": (1, -1.0), "b": (2, -2.0), "▁": (3, -1.0)}, [b"a", b"ab", b"b", b" "], [4] * 256, 4)
+    searched, advance = [], pieces._advance
+    monkeypatch.setattr(pieces, "REMEMBERED", 4)
+    monkeypatch.setattr(pieces, "_advance", lambda text, *rest: searched.append(text) or advance(text, *rest))
+    text = " ".join(f"ab {'b' * k}" for k in range(1, 8))
+    ids = np.frombuffer(pieces.encode(text, vocabulary), np.int32)
+    assert ids.tolist() == [k for n in range(1, 8) for k in [3, 1, 3] + [2] * n]
+    assert searched.count("▁ab") == 1 and len(vocabulary.known) <= 4
+
+
 def test_mixing_fills_up_to_the_caps(spark):
     rows = [(k, "w " * 50, "a") for k in range(4)] + [(10 + k, "w " * 50, "b") for k in range(60)] + [(99, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
