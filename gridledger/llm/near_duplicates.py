@@ -199,11 +199,14 @@ def _unmet(large: DataFrame) -> DataFrame:
 
 def _tiles(mixed: DataFrame) -> DataFrame:
     """Deal each node's members into tiles, and pair the tiles so that any two members of different
-    groups meet in a block. Large groups have tiles of their own, which are not paired with each other."""
+    groups meet in a block. Large groups have tiles of their own, which are not paired with each other.
+    The small ones share as few as hold them, since every member of a large group meets each of these."""
     held = mixed.groupBy(F.col("path").alias("of"), F.col("root").alias("group")).agg(F.count(F.lit(1)).alias("held"))
+    small = held.where(F.col("held") <= TILE).groupBy(F.col("of").alias("node")).agg(F.sum("held").alias("others"))
     tile = (F.when(F.col("held") > TILE, F.xxhash64("root", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("held") / TILE))))
-            .otherwise(F.pmod(F.xxhash64("root"), F.ceil(F.col("n") / TILE))))
+            .otherwise(F.pmod(F.xxhash64("root"), F.ceil(F.col("others") / TILE))))
     dealt = materialize(mixed.join(held, (F.col("path") == F.col("of")) & (F.col("root") == F.col("group")))
+                        .join(small, F.col("path") == F.col("node"), "left")
                         .select("set_key", "root", "lowest", "path", tile.alias("tile")))
     tiles = dealt.groupBy("path", "tile").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     one, two = tiles.alias("one"), tiles.alias("two")

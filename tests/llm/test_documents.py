@@ -204,6 +204,19 @@ def test_search_keeps_a_short_window(monkeypatch):
     assert ids.tolist() == [3] + [0] * 5000 + [3, 0] and 0 < max(windows) <= 6 * vocabulary.longest
 
 
+def test_members_of_a_large_group_meet_the_others_in_few_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 8)
+    rows = [(f"m{k}", "m", [k], 1) for k in range(40)] + [(f"o{k}", f"o{k}", [k], 1) for k in range(8)]
+    got = near_duplicates._tiles(spark.createDataFrame(rows, "set_key string, root string, lowest array<long>, path long")
+                                 .withColumn("n", F.lit(48)))
+    blocks = {}
+    for r in got.collect():
+        blocks.setdefault(r.set_key, set()).add(r.block)
+    roots = {key: root for key, root, *_ in rows}
+    assert all(blocks[a] & blocks[b] for a in roots for b in roots if roots[a] != roots[b])
+    assert all(len(blocks[f"m{k}"]) == 1 for k in range(40))
+
+
 def test_frequent_words_are_searched_once(monkeypatch):
     vocabulary = pieces.Vocabulary({"a": (0, -2.0), "ab": (1, -1.0), "b": (2, -2.0), "▁": (3, -1.0)}, [b"a", b"ab", b"b", b" "], [4] * 256, 4)
     searched, advance = [], pieces._advance
